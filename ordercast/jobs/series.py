@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ def weekly_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def densify_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    dense = series.densify(_weekly_lines(spark, base_dir), ["category_name"], "lines", spine="calendar")
+    weekly = _weekly_lines(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    dense = series.densify(weekly, ["category_name"], "lines", spine="calendar")
     return dense.select("category_name", "week", "lines", "observed")
 
 

@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from ordercast.functions.dates import parse_month_year, week_start
@@ -26,8 +27,16 @@ BULK_QUANTITY = 100
 
 
 def dedupe_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per ``key``; valid because copies of a line are identical."""
-    return df.dropDuplicates([key])
+    """One row per ``key``.
+
+    Copies of a line are identical in every column, so any projection that keeps ``key``
+    has exactly one distinct row per line.  ``distinct`` runs as a hash aggregation on the
+    projected columns (``dropDuplicates`` would fall back to a sort-based aggregation for
+    string columns).
+    """
+    if key not in df.columns:
+        raise ValueError(f"de-duplication needs the key column {key}")
+    return df.distinct()
 
 
 def dedupe_with_copies(df: DataFrame, columns: list[str], key: str = "line_id") -> DataFrame:
@@ -104,7 +113,7 @@ def orphan_skus(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return per_sku.join(catalog.select("sku"), "sku", "left_anti")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalize_label(labels: pd.Series) -> pd.Series:
     """Unicode NFC, lower case, surrounding white space removed."""
     return labels.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower().strip())

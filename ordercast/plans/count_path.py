@@ -9,6 +9,7 @@ is bounded by series times weeks, independent of the number of order lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ def weekly_counts(clean: DataFrame, key: str = "category_name", out_key: str = "
 def prepare_count_series(clean: DataFrame, key: str = "category_name", out_key: str = "category",
                          horizon: int = HORIZON, k: float = 1.5, spine: str = "observed") -> DataFrame:
     """Dense, logged, clipped and split weekly line counts, one row per (series, week)."""
-    counts = weekly_counts(clean, key, out_key)
+    # One row per (series, week): small, and read three times by ``densify`` (spine, series
+    # keys, observed rows), so it is kept rather than recomputed from the order lines.
+    counts = weekly_counts(clean, key, out_key).persist(StorageLevel.MEMORY_AND_DISK)
     dense = densify(counts, [out_key], "line_count", spine=spine).drop("observed")
     logged = dense.withColumn("y_log", log_transform("line_count"))
     clipped = clip_outliers(logged, [out_key], "y_log", "y_clip", k)
