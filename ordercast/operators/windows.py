@@ -166,3 +166,20 @@ def future_weeks(boundary: DataFrame, keys: Sequence[str], periods: int = 6, anc
         .select(*_keys(keys), last, F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("step"))
         .select(*_keys(keys), F.col("step").cast("int").alias("step"), future_week(last, "step", anchor).alias("week"))
     )
+
+
+def panel_seed_window(df: DataFrame, panel_keys: Sequence[str], series_key: str, value: str, length: int,
+                      split: str = "split") -> DataFrame:
+    """The ``length`` latest train week vectors of each panel, oldest first, with the series
+    order and the last train week.  Panels with fewer train weeks give no row."""
+    panel_keys = _keys(panel_keys)
+    vectors = week_vectors(df.where(F.col(split) == "train"), panel_keys, series_key, value)
+    w = Window.partitionBy(*panel_keys).orderBy(F.col("week").desc())
+    latest = vectors.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= length)
+    return (
+        latest.groupBy(*panel_keys)
+        .agg(F.array_sort(F.collect_list(F.struct("week", "vector"))).alias("_s"),
+             F.first("categories").alias("categories"), F.max("week").alias("last_train_week"))
+        .where(F.size("_s") == length)
+        .select(*panel_keys, F.transform("_s", lambda s: s["vector"]).alias("seed"), "categories", "last_train_week")
+    )
