@@ -170,3 +170,11 @@ def prepare_quantity_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_series(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     return quantity_path.top_series(quantity_path.smoothed_quantity_series(scrubbed_lines(spark, base_dir)), n)
+
+
+def brand_category_trend_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend backtest of every (brand, catalog category) weekly line-count series."""
+    lines = tables.order_lines(spark, base_dir, CATALOG_INPUT)
+    catalog = tables.product_catalog(spark, base_dir, ["sku", "brand", "category_name"])
+    weekly = series.catalog_weekly_demand(lines, catalog, ["brand", "category_name"]).persist(StorageLevel.MEMORY_AND_DISK)
+    return backtests.keyed_trend_backtest(weekly, ["brand", "category_name"])

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercast.functions.metrics import metric_aggs
-from ordercast.functions.numeric import inverse_log
+from ordercast.functions.numeric import inverse_log, log_transform
 from ordercast.models.baselines import last_value_forecast, linear_trend_forecast
+from ordercast.operators.quantiles import clip_outliers
+from ordercast.operators.series import densify
+from ordercast.operators.windows import holdout_split
 
 
 def trend_backtest(series: DataFrame, key: str = "category") -> DataFrame:
@@ -28,3 +31,18 @@ def comparison_series(series: DataFrame, key: str = "category") -> DataFrame:
     trend = linear_trend_forecast(series, [key]).select(key, "week", F.lit("trend").alias("trace"), F.col("yhat").alias("value"))
     naive = last_value_forecast(series, [key]).select(key, "week", F.lit("last_value").alias("trace"), F.col("yhat").alias("value"))
     return history.unionByName(trend).unionByName(naive)
+
+
+def keyed_trend_backtest(weekly: DataFrame, keys, value: str = "lines", horizon: int = 6, k: float = 1.5) -> DataFrame:
+    """Trend backtest of every series of a weekly table keyed by any columns.
+
+    Each series is densified on the calendar weeks of the whole table, logged, clamped to its
+    interquartile fences and split; the straight-line trend is scored on its last ``horizon``
+    rows.  All steps are per-series window aggregates, so the work spreads over the series.
+    """
+    keys = list(keys)
+    dense = densify(weekly.select(*keys, "week", value), keys, value, spine="calendar").drop("observed")
+    logged = dense.withColumn("y_log", log_transform(value))
+    split = holdout_split(clip_outliers(logged, keys, "y_log", "y_clip", k), keys, horizon)
+    fc = linear_trend_forecast(split, keys)
+    return fc.groupBy(*keys).agg(F.max("train_rows").alias("train_rows"), *metric_aggs("actual", "yhat"))

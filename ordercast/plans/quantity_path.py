@@ -8,6 +8,7 @@ smoothed value -> last six rows of each are test.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ def weekly_units_by_month_year(clean: DataFrame, key: str = "category_name", out
 def smoothed_quantity_series(clean: DataFrame, q: float = 0.85, smoothing: str = "interleaved",
                              normalize: bool = True, key: str = "category_name", out_key: str = "category") -> DataFrame:
     """All steps up to the smoothed value, before the top-three choice."""
-    weekly = weekly_units_by_month_year(clean, key, out_key)
+    # One row per (series, week); read by the quantile, the range and the smoothing, so it
+    # is kept instead of re-deriving it from the order lines for each of them.
+    weekly = weekly_units_by_month_year(clean, key, out_key).persist(StorageLevel.MEMORY_AND_DISK)
     trimmed = trim_upper_quantile(weekly, "quantity", q).drop("cut")
     logged = trimmed.withColumn("y_log", log_transform("quantity"))
     scaled = minmax_global(logged, "y_log", "y_scaled") if normalize else logged.withColumn("y_scaled", F.col("y_log"))
