@@ -13,12 +13,17 @@ from ordercast.models.additive import forecast_additive
 from ordercast.plans import model_backtests
 from ordercast.plans.count_path import prepare_count_series
 from ordercast.plans.quantity_path import prepare_quantity_series
+from ordercast.session import checkpointed
 
 
 def _count_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    # The weekly counts under it are kept by ``prepare_count_series``; everything above them is
-    # cheap window work on (series x weeks) rows.
-    return prepare_count_series(scrubbed_lines(spark, base_dir))
+    # One row per (series, week), read by every model branch: materialised once so the
+    # branches fit models instead of re-deriving the series from the order lines.
+    return checkpointed(prepare_count_series(scrubbed_lines(spark, base_dir)))
+
+
+def _quantity_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checkpointed(prepare_quantity_series(scrubbed_lines(spark, base_dir)))
 
 
 def additive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,13 +36,11 @@ def additive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def additive_forecast_stiff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-rigid trend with forced weekly terms on each top quantity series, at its held-out weeks."""
-    series = prepare_quantity_series(scrubbed_lines(spark, base_dir))
-    return model_backtests.stiff_additive_forecast(series)
+    return model_backtests.stiff_additive_forecast(_quantity_series(spark, base_dir))
 
 
 def backtest_top_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    series = prepare_quantity_series(scrubbed_lines(spark, base_dir))
-    return model_backtests.backtest_top_series(series)
+    return model_backtests.backtest_top_series(_quantity_series(spark, base_dir))
 
 
 def _network_forecast(spark: SparkSession, base_dir: str, spec: networks.NetSpec) -> DataFrame:

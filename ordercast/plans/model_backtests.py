@@ -16,6 +16,7 @@ from ordercast.functions.numeric import inverse_log, round_half_even
 from ordercast.models import networks
 from ordercast.models.additive import FLEXIBLE_PRIOR, STIFF_PRIOR, forecast_additive
 from ordercast.operators import ranking, scaling, windows
+from ordercast.session import checkpointed
 
 HORIZON = 6
 # Which scaler each network family is trained with.
@@ -83,7 +84,8 @@ def compare_models(series: DataFrame, key: str = "category",
     forecasts = parts[0]
     for part in parts[1:]:
         forecasts = forecasts.unionByName(part)
-    scored = in_units(forecasts, series, key)
+    # Fitted forecasts are few rows and costly to recompute; the leaderboard reads them three times.
+    scored = checkpointed(in_units(forecasts, series, key))
     metrics = ranking.with_mae_2(
         scored.groupBy(key, "model").agg(F.count(F.lit(1)).alias("points"), *metric_aggs("actual", "yhat", empty=0))
     )
@@ -138,7 +140,7 @@ def panel_backtest(series: DataFrame, spec: networks.NetSpec, overall: str, key:
 
     ``overall`` is ``"macro"`` (unweighted mean of the per-series metrics, skipping undefined
     MAPE) or ``"pooled"`` (all points of all series at once)."""
-    fc = panel_forecast(series, spec, key, panel)
+    fc = checkpointed(panel_forecast(series, spec, key, panel))
     per_series = fc.groupBy(panel, key, "model").agg(F.count(F.lit(1)).alias("points"), *metric_aggs("actual", "yhat"))
     if overall == "macro":
         total = per_series.groupBy(panel, "model").agg(
@@ -164,7 +166,7 @@ def backtest_top_series(series: DataFrame, key: str = "category") -> DataFrame:
     """Per prepared quantity series: errors of the stiff additive forecast on the transformed
     scale (MAPE keeps zero actuals, as the additive scripts compute it), its peak week and
     whether the series has the lowest MAPE."""
-    aligned = stiff_additive_forecast(series, key)
+    aligned = checkpointed(stiff_additive_forecast(series, key))
     scores = aligned.groupBy(key).agg(
         F.count(F.lit(1)).alias("points"), mae("y", "yhat").alias("mae"), rmse("y", "yhat").alias("rmse"),
         mape_unmasked("y", "yhat").alias("mape"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and splits
 # skewed shuffle partitions at run time, ANSI mode makes bad casts fail loudly, and a
@@ -48,3 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ordercast/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` under the shared checkpoint folder and cut its lineage.
+
+    Used for small results that are expensive to recompute (fitted forecasts) and are read
+    more than once: every reader then sees the same rows, and a lost executor re-reads
+    files instead of refitting models.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/ordercast/checkpoints")
+    return df.checkpoint(eager=True)
