@@ -92,3 +92,17 @@ MIN_HISTORY_SERIES_SQL = """
 SELECT category_name, COUNT(DISTINCT date_trunc('week', created_at)) AS points,
        COUNT(DISTINCT date_trunc('week', created_at)) >= 126 AS enough
 FROM order_lines WHERE category_name IS NOT NULL AND created_at IS NOT NULL GROUP BY category_name"""
+
+# One row per column: DuckDB's storage type named as Spark names it, non-null count, all rows.
+COLUMN_PROFILE_SQL = """
+WITH c AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM order_lines)
+           ON COLUMNS(*) INTO NAME column_name VALUE v),
+types AS (SELECT column_name,
+                 CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                      ELSE lower(data_type) END AS spark_type
+          FROM (DESCRIBE order_lines) d(column_name, data_type))
+SELECT t.column_name, t.spark_type,
+       (SELECT COUNT(*) FROM c WHERE c.column_name = t.column_name)::BIGINT AS non_null,
+       (SELECT COUNT(*) FROM order_lines)::BIGINT AS rows
+FROM types t"""
