@@ -14,11 +14,15 @@ from ordercast.sources import tables
 from ordercast.sources.sinks import read_back, write_table
 
 SCRUB_INPUT = tables.ORDER_LINE_COLUMNS
+# What the weekly line-count path and the month-year unit path read of the clean lines.
+COUNT_PATH_COLUMNS = ["category_name", "created_at"]
+QUANTITY_PATH_COLUMNS = ["category_name", "month_year", "qty_ordered"]
 
 
-def scrubbed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct qualifying lines of the three best-selling categories (not persisted)."""
-    return scrub.scrub_orders(tables.order_lines(spark, base_dir, SCRUB_INPUT))
+def scrubbed_lines(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct qualifying lines of the three best-selling categories (not persisted),
+    all columns or only ``columns``."""
+    return scrub.scrub_orders(tables.order_lines(spark, base_dir, SCRUB_INPUT), columns=columns)
 
 
 def scrub_orders(spark: SparkSession, base_dir: str, show_profile: bool = True) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.functions.numeric import inverse_log
-from ordercast.jobs.cleaning import scrubbed_lines
+from ordercast.jobs.cleaning import COUNT_PATH_COLUMNS, QUANTITY_PATH_COLUMNS, scrubbed_lines
 from ordercast.models import networks
 from ordercast.models.additive import forecast_additive
 from ordercast.plans import model_backtests
@@ -19,11 +19,11 @@ from ordercast.session import checkpointed
 def _count_series(spark: SparkSession, base_dir: str) -> DataFrame:
     # One row per (series, week), read by every model branch: materialised once so the
     # branches fit models instead of re-deriving the series from the order lines.
-    return checkpointed(prepare_count_series(scrubbed_lines(spark, base_dir)))
+    return checkpointed(prepare_count_series(scrubbed_lines(spark, base_dir, COUNT_PATH_COLUMNS)))
 
 
 def _quantity_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checkpointed(prepare_quantity_series(scrubbed_lines(spark, base_dir)))
+    return checkpointed(prepare_quantity_series(scrubbed_lines(spark, base_dir, QUANTITY_PATH_COLUMNS)))
 
 
 def additive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

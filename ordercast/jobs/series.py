@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.functions.numeric import log_transform
-from ordercast.jobs.cleaning import scrubbed_lines
+from ordercast.jobs.cleaning import COUNT_PATH_COLUMNS, QUANTITY_PATH_COLUMNS, scrubbed_lines
 from ordercast.models.baselines import linear_trend_forecast as trend_forecast
 from ordercast.operators import quantiles, scaling, series, windows
 from ordercast.plans import backtests, count_path, quantity_path
@@ -92,7 +92,7 @@ def clip_outliers(spark: SparkSession, base_dir: str, k: float = 1.5) -> DataFra
 # --- the count path of the clean top categories -------------------------------------------
 
 def prepare_count_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return count_path.prepare_count_series(scrubbed_lines(spark, base_dir))
+    return count_path.prepare_count_series(scrubbed_lines(spark, base_dir, COUNT_PATH_COLUMNS))
 
 
 def series_iqr_fences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,11 +165,11 @@ def comparison_series(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- the quantity path -----------------------------------------------------------------------
 
 def prepare_quantity_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quantity_path.prepare_quantity_series(scrubbed_lines(spark, base_dir))
+    return quantity_path.prepare_quantity_series(scrubbed_lines(spark, base_dir, QUANTITY_PATH_COLUMNS))
 
 
 def top_series(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
-    return quantity_path.top_series(quantity_path.smoothed_quantity_series(scrubbed_lines(spark, base_dir)), n)
+    return quantity_path.top_series(quantity_path.smoothed_quantity_series(scrubbed_lines(spark, base_dir, QUANTITY_PATH_COLUMNS)), n)
 
 
 def brand_category_trend_backtest(spark: SparkSession, base_dir: str) -> DataFrame:

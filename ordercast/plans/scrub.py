@@ -32,13 +32,22 @@ def top_categories(lines: DataFrame, n: int = 3, key: str = "category_name") ->
     return top_n(category_totals(lines, key), "units", key, n).select("rank", key, "units")
 
 
-def scrub_orders(lines: DataFrame, n: int = 3, key: str = "category_name") -> DataFrame:
-    """Distinct qualifying lines of the top ``n`` categories, all columns unchanged."""
+def scrub_orders(lines: DataFrame, n: int = 3, key: str = "category_name",
+                 columns: list[str] | None = None) -> DataFrame:
+    """Distinct qualifying lines of the top ``n`` categories.
+
+    All columns unchanged by default.  A consumer that reads only some of them names them in
+    ``columns``: copies of a line are identical, so de-duplicating ``line_id`` and those
+    columns keeps the same lines while the scan and the de-duplicating shuffle carry only
+    the narrow projection (a ``distinct`` over all columns would stop Catalyst from pruning).
+    """
+    wanted = list(lines.columns) if columns is None else list(columns)
+    narrow = wanted if "line_id" in wanted else ["line_id", *wanted]
     top = top_categories(lines, n, key).select(key)
     qualifying = lines.where(is_qualifying() & F.col(key).isNotNull())
     # ``top`` has at most n rows.
-    kept = qualifying.join(F.broadcast(top), key, "left_semi")
-    return dedupe_lines(kept).select(*lines.columns)
+    kept = qualifying.join(F.broadcast(top), key, "left_semi").select(*narrow)
+    return dedupe_lines(kept).select(*wanted)
 
 
 def write_clean_lines(clean: DataFrame, path: str, key: str = "category_name") -> DataFrame:

@@ -154,18 +154,23 @@ def bounded_lateness_stream(lines: DataFrame, table_root: str, late_root: str, c
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
+        # The batch feeds two writes (late side table and weekly delta); keep it for both
+        # instead of reading the micro-batch from the source twice.
         marked = batch.withColumn("week", week_start("created_at")).withColumn(
-            "late", F.col("loaded_at") >= F.date_add("week", 7 + lateness_days).cast("timestamp_ntz"))
-        late = marked.where(F.col("late"))
-        write_table(late.drop("late"), f"{late_root}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-        delta = marked.groupBy("category_name", "week").agg(
-            F.count(F.when(~F.col("late"), 1)).alias("lines"),
-            F.coalesce(F.sum(F.when(~F.col("late"), F.col("qty_ordered"))), F.lit(0)).cast("bigint").alias("units"),
-            F.count(F.when(F.col("late"), 1)).alias("dropped_late"),
-        )
-        merged = table.current().unionByName(delta).groupBy("category_name", "week").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "units", "dropped_late")])
-        table.commit(merged, batch_id)
+            "late", F.col("loaded_at") >= F.date_add("week", 7 + lateness_days).cast("timestamp_ntz")).persist()
+        try:
+            late = marked.where(F.col("late"))
+            write_table(late.drop("late"), f"{late_root}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+            delta = marked.groupBy("category_name", "week").agg(
+                F.count(F.when(~F.col("late"), 1)).alias("lines"),
+                F.coalesce(F.sum(F.when(~F.col("late"), F.col("qty_ordered"))), F.lit(0)).cast("bigint").alias("units"),
+                F.count(F.when(F.col("late"), 1)).alias("dropped_late"),
+            )
+            merged = table.current().unionByName(delta).groupBy("category_name", "week").agg(
+                *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "units", "dropped_late")])
+            table.commit(merged, batch_id)
+        finally:
+            marked.unpersist()
 
     writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
