@@ -92,9 +92,11 @@ def compare_models(series: DataFrame, key: str = "category",
     best_cat = ranking.best_model_per_group(metrics, [key]).select(key, F.col("model").alias("_best"))
     overall = ranking.best_row_per_group(metrics.withColumn("_all", F.lit(1)), ["_all"]).select(
         F.col("model").alias("_om"), F.col(key).alias("_oc"))
-    # ``best_cat`` has one row per series of the run and ``overall`` a single row.
+    # ``best_cat`` has one row per series, so its size follows the run: the join is left to
+    # adaptive execution, which broadcasts it only when the measured side is small.
+    # ``overall`` is a single row.
     board = (
-        metrics.join(F.broadcast(best_cat), key)
+        metrics.join(best_cat, key)
         .crossJoin(F.broadcast(overall))
         .select(
             key, "model", ranking.model_order().alias("model_order"), "points", "mae", "rmse", "mape", "smape", "mae_2",
