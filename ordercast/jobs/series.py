@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from ordercast.models.baselines import linear_trend_forecast as trend_forecast
 from ordercast.operators import quantiles, scaling, series, windows
 from ordercast.plans import backtests, count_path, quantity_path
 from ordercast.sources import tables
+from ordercast.session import checkpointed
 
 WEEKLY_INPUT = ["category_name", "created_at", "qty_ordered"]
 CATALOG_INPUT = ["line_id", "sku", "status", "created_at", "qty_ordered"]
@@ -34,7 +34,7 @@ def weekly_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def densify_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    weekly = _weekly_lines(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    weekly = checkpointed(_weekly_lines(spark, base_dir))
     dense = series.densify(weekly, ["category_name"], "lines", spine="calendar")
     return dense.select("category_name", "week", "lines", "observed")
 
@@ -176,5 +176,5 @@ def brand_category_trend_backtest(spark: SparkSession, base_dir: str) -> DataFra
     """Trend backtest of every (brand, catalog category) weekly line-count series."""
     lines = tables.order_lines(spark, base_dir, CATALOG_INPUT)
     catalog = tables.product_catalog(spark, base_dir, ["sku", "brand", "category_name"])
-    weekly = series.catalog_weekly_demand(lines, catalog, ["brand", "category_name"]).persist(StorageLevel.MEMORY_AND_DISK)
+    weekly = checkpointed(series.catalog_weekly_demand(lines, catalog, ["brand", "category_name"]))
     return backtests.keyed_trend_backtest(weekly, ["brand", "category_name"])

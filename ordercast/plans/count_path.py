@@ -9,7 +9,6 @@ is bounded by series times weeks, independent of the number of order lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from ordercast.functions.numeric import log_transform
 from ordercast.operators.quantiles import clip_outliers
 from ordercast.operators.series import densify, with_week
 from ordercast.operators.windows import holdout_split
+from ordercast.session import checkpointed
 
 HORIZON = 6
 
@@ -34,8 +34,9 @@ def prepare_count_series(clean: DataFrame, key: str = "category_name", out_key:
                          horizon: int = HORIZON, k: float = 1.5, spine: str = "observed") -> DataFrame:
     """Dense, logged, clipped and split weekly line counts, one row per (series, week)."""
     # One row per (series, week): small, and read three times by ``densify`` (spine, series
-    # keys, observed rows), so it is kept rather than recomputed from the order lines.
-    counts = weekly_counts(clean, key, out_key).persist(StorageLevel.MEMORY_AND_DISK)
+    # keys, observed rows), so it is written once to the shared checkpoint folder rather than
+    # recomputed from the order lines; a fresh copy per call is never stale.
+    counts = checkpointed(weekly_counts(clean, key, out_key))
     dense = densify(counts, [out_key], "line_count", spine=spine).drop("observed")
     logged = dense.withColumn("y_log", log_transform("line_count"))
     clipped = clip_outliers(logged, [out_key], "y_log", "y_clip", k)

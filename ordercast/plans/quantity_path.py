@@ -8,7 +8,6 @@ smoothed value -> last six rows of each are test.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from ordercast.operators.quantiles import trim_upper_quantile
 from ordercast.operators.ranking import top_n
 from ordercast.operators.scaling import minmax_global
 from ordercast.operators.windows import holdout_split, smooth_interleaved, smooth_per_series
+from ordercast.session import checkpointed
 
 HORIZON = 6
 
@@ -34,8 +34,9 @@ def smoothed_quantity_series(clean: DataFrame, q: float = 0.85, smoothing: str =
                              normalize: bool = True, key: str = "category_name", out_key: str = "category") -> DataFrame:
     """All steps up to the smoothed value, before the top-three choice."""
     # One row per (series, week); read by the quantile, the range and the smoothing, so it
-    # is kept instead of re-deriving it from the order lines for each of them.
-    weekly = weekly_units_by_month_year(clean, key, out_key).persist(StorageLevel.MEMORY_AND_DISK)
+    # is written once to the shared checkpoint folder instead of being re-derived from the
+    # order lines for each of them.
+    weekly = checkpointed(weekly_units_by_month_year(clean, key, out_key))
     trimmed = trim_upper_quantile(weekly, "quantity", q).drop("cut")
     logged = trimmed.withColumn("y_log", log_transform("quantity"))
     scaled = minmax_global(logged, "y_log", "y_scaled") if normalize else logged.withColumn("y_scaled", F.col("y_log"))

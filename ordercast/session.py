@@ -53,9 +53,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` under the shared checkpoint folder and cut its lineage.
 
-    Used for small results that are expensive to recompute (fitted forecasts) and are read
-    more than once: every reader then sees the same rows, and a lost executor re-reads
-    files instead of refitting models.
+    Used for small results that are expensive to recompute (fitted forecasts, weekly tables
+    derived from all order lines) and are read more than once: every reader then sees the
+    same rows, a lost executor re-reads files instead of refitting models or rescanning the
+    lines, and unlike a cached plan the copy belongs to this call, so a later run over
+    changed input never reads it.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
