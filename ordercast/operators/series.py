@@ -141,3 +141,14 @@ def history_length(lines: DataFrame, key: str = "category_name", min_points: int
     rows = lines.where(F.col(key).isNotNull() & F.col("created_at").isNotNull()).select(key, "created_at")
     weekly = with_week(rows).select(key, "week").distinct()
     return weekly.groupBy(key).agg(F.count(F.lit(1)).alias("points")).withColumn("enough", F.col("points") >= min_points)
+
+
+def select_series(series: DataFrame, key: str, time: str, value: str, keys_wanted: Sequence[str] | None = None,
+                  ds: str = "ds", y: str = "y") -> DataFrame:
+    """Some or all series of a weekly table as ``(key, ds, y)``, the shape the forecasters read.
+
+    ``keys_wanted`` lists the series to keep (all when ``None``); the list is written into
+    the filter, so it reaches the scan when the table is read from Parquet.
+    """
+    rows = series if keys_wanted is None else series.where(F.col(key).isin(*list(keys_wanted)))
+    return rows.select(key, F.col(time).alias(ds), F.col(value).alias(y))

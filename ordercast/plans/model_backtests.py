@@ -16,6 +16,7 @@ from ordercast.functions.numeric import inverse_log, round_half_even
 from ordercast.models import networks
 from ordercast.models.additive import FLEXIBLE_PRIOR, STIFF_PRIOR, forecast_additive
 from ordercast.operators import ranking, scaling, windows
+from ordercast.operators.results import stack_results
 from ordercast.session import checkpointed
 
 HORIZON = 6
@@ -81,9 +82,7 @@ def compare_models(series: DataFrame, key: str = "category",
     parts = []
     for spec in specs:
         parts.append(additive_log_forecast(series, key) if spec == "Prophet" else network_forecast(series, spec, key))
-    forecasts = parts[0]
-    for part in parts[1:]:
-        forecasts = forecasts.unionByName(part)
+    forecasts = stack_results(*parts)
     # Fitted forecasts are few rows and costly to recompute; the leaderboard reads them three times.
     scored = checkpointed(in_units(forecasts, series, key))
     metrics = ranking.with_mae_2(

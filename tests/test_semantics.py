@@ -158,3 +158,29 @@ def test_winner_is_chosen_after_rounding(spark):
     best = ranking.best_model_per_group(ranking.with_mae_2(df), ["category"]).first()
     assert best.model == "CNN"
     assert ranking.with_mae_2(spark.createDataFrame([(1.015,)], "mae double")).first().mae_2 == 1.01
+
+
+def test_scrub_projection_keeps_the_same_lines(lines):
+    full = sorted((r.line_id, r.category_name) for r in scrub.scrub_orders(lines).collect())
+    narrow = scrub.scrub_orders(lines, columns=["category_name"])
+    assert narrow.columns == ["category_name"]
+    assert sorted(r.category_name for r in narrow.collect()) == sorted(c for _, c in full)
+    with_id = sorted((r.line_id, r.category_name) for r in scrub.scrub_orders(lines, columns=["line_id", "category_name"]).collect())
+    assert with_id == full
+
+
+def test_select_series_and_stack_results(spark):
+    from ordercast.operators.results import stack_results
+
+    weekly = spark.createDataFrame(
+        [("A", dt.date(2023, 1, 2), 1.0), ("B", dt.date(2023, 1, 2), 2.0), (None, dt.date(2023, 1, 9), 3.0)],
+        "category string, week date, lines double")
+    picked = series.select_series(weekly, "category", "week", "lines", ["B"])
+    assert picked.columns == ["category", "ds", "y"]
+    assert [tuple(r) for r in picked.collect()] == [("B", dt.date(2023, 1, 2), 2.0)]
+    assert series.select_series(weekly, "category", "week", "lines").count() == 3
+    a = spark.createDataFrame([("A", "CNN", 1.0)], "category string, model string, mae double")
+    b = spark.createDataFrame([(2.0, "LSTM", "A")], "mae double, model string, category string")
+    stacked = stack_results(a, b)
+    assert stacked.columns == ["category", "model", "mae"]
+    assert sorted(tuple(r) for r in stacked.collect()) == [("A", "CNN", 1.0), ("A", "LSTM", 2.0)]
