@@ -17,7 +17,7 @@ from ordercast.models import networks
 from ordercast.models.additive import FLEXIBLE_PRIOR, STIFF_PRIOR, forecast_additive
 from ordercast.operators import ranking, scaling, windows
 from ordercast.operators.results import stack_results
-from ordercast.session import checkpointed
+from ordercast.session import checkpointed, fit_partitions
 
 HORIZON = 6
 # Which scaler each network family is trained with.
@@ -43,7 +43,13 @@ def test_steps(series: DataFrame, key: str = "category") -> DataFrame:
 
 
 def network_parts(series: DataFrame, spec: networks.NetSpec, key: str = "category"):
-    """Scaled series, training windows, seed windows and fitted weights of one family."""
+    """Scaled series, training windows, seed windows and fitted weights of one family.
+
+    The series are spread over a fixed number of partitions by key first: the per-series
+    windows and the fits then reuse that partitioning, and adaptive execution, which would
+    merge a byte-sized shuffle of these few kilobytes into one task, leaves it alone.
+    """
+    series = series.repartition(fit_partitions(series.sparkSession), key)
     scaled = scaled_series(series, [key], SCALERS[spec.kind])
     train = scaled.where(F.col("split") == "train")
     wins = windows.lag_windows(train, [key], "y_scaled", spec.length)

@@ -63,3 +63,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/ordercast/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def fit_partitions(spark: SparkSession) -> int:
+    """How many partitions per-series model fits are spread over.
+
+    Fit inputs are a few kilobytes per series but take seconds of CPU each.  Adaptive
+    execution sizes partitions by bytes, so a plain shuffle on the series key gets merged
+    into very few tasks and the fits run one after another; a repartition to a fixed count is
+    left as it is.  The count is the session's shuffle partition count, and never fewer than
+    the cores the application has.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
