@@ -154,30 +154,36 @@ def recursive_forecast(weights: DataFrame, seeds: DataFrame, keys: Sequence[str]
 
 
 def fitted_values(weights: DataFrame, windows: DataFrame, keys: Sequence[str], spec: NetSpec) -> DataFrame:
-    """One-step predictions of each fitted model on its own training windows."""
+    """One-step predictions of each fitted model on its own training windows.
+
+    Windows are gathered per series first (at most the weeks of the span), so each series'
+    weights travel once, not once per window, and all its windows go through one batched
+    forward pass.
+    """
     keys = list(keys)
     ship_package()
-    joined = weights.where(F.col("status") == "ok").select(*keys, "model", "weights", "width").join(windows, keys)
+    per_series = windows.groupBy(*keys).agg(F.collect_list(F.struct("week", "inputs", "target")).alias("_wins"))
+    joined = weights.where(F.col("status") == "ok").select(*keys, "model", "weights", "width").join(per_series, keys)
     schema = StructType(_key_fields(joined, keys) + [
         StructField("model", StringType()), StructField("week", windows.schema["week"].dataType),
         StructField("fitted", ArrayType(DoubleType())), StructField("target", ArrayType(DoubleType())),
     ])
 
     def predict(batches):
-        cache: dict = {}
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
-                ident = tuple(rec[k] for k in keys)
                 use = spec.resolve(int(rec["width"]))
                 net = use.net()
-                if ident not in cache:
-                    cache = {ident: kernels.unpack(net, np.asarray(rec["weights"], dtype=float))}
-                x = _as_tensor(pd.Series([rec["inputs"]]), use.channels)
-                pred, _ = net.forward(cache[ident], x)
-                out.append({**{k: rec[k] for k in keys}, "model": rec["model"], "week": rec["week"],
-                            "fitted": [float(v) for v in pred[0]],
-                            "target": [float(v) for v in np.atleast_1d(np.asarray(rec["target"], dtype=float))]})
+                params = kernels.unpack(net, np.asarray(rec["weights"], dtype=float))
+                wins = list(rec["_wins"])
+                if not wins:
+                    continue
+                pred, _ = net.forward(params, _as_tensor(pd.Series([w["inputs"] for w in wins]), use.channels))
+                for w, p in zip(wins, pred):
+                    out.append({**{k: rec[k] for k in keys}, "model": rec["model"], "week": w["week"],
+                                "fitted": [float(v) for v in np.atleast_1d(p)],
+                                "target": [float(v) for v in np.atleast_1d(np.asarray(w["target"], dtype=float))]})
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return joined.mapInPandas(predict, schema)
