@@ -178,3 +178,15 @@ def brand_category_trend_backtest(spark: SparkSession, base_dir: str) -> DataFra
     catalog = tables.product_catalog(spark, base_dir, ["sku", "brand", "category_name"])
     weekly = checkpointed(series.catalog_weekly_demand(lines, catalog, ["brand", "category_name"]))
     return backtests.keyed_trend_backtest(weekly, ["brand", "category_name"])
+
+
+def sku_trend_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend backtest of every product code's weekly line-count series.
+
+    The finest key of the shop: thousands of series, a long tail of sparse ones and a few
+    very hot products.  Lines are reduced to (sku, week) counts with a partial aggregation
+    before any shuffle, so a hot product adds one row per week, not its lines, to the
+    per-series windows.
+    """
+    weekly = checkpointed(series.sku_weekly_demand(tables.order_lines(spark, base_dir, CATALOG_INPUT)))
+    return backtests.keyed_trend_backtest(weekly, ["sku"])

@@ -225,3 +225,25 @@ fit AS (SELECT brand, category_name, COUNT(*) AS train_rows, AVG(xd) AS mx, AVG(
 af AS (SELECT brand, category_name, train_rows, exp(y_clip) - 1 AS a, exp(my + slope * (xd - mx)) - 1 AS f
        FROM x JOIN fit USING (brand, category_name) WHERE split = 'test')
 SELECT brand, category_name, MAX(train_rows) AS train_rows, {METRICS} FROM af GROUP BY 1, 2"""
+
+# The same backtest keyed by product code: every sku's weekly count of distinct qualifying
+# lines, dense on the calendar weeks of the whole sku table.
+SKU_TREND_BACKTEST_SQL = f"""WITH {_QUALIFYING_SKU_LINES},
+wl AS (SELECT sku, {WEEK} AS week, COUNT(*) AS lines FROM ql GROUP BY 1, 2),
+cal AS (SELECT unnest(generate_series(MIN(week), MAX(week), INTERVAL 7 DAY))::DATE AS week FROM wl),
+keys AS (SELECT DISTINCT sku FROM wl),
+dense AS (SELECT k.sku, cal.week, COALESCE(wl.lines, 0) AS lines
+          FROM keys k CROSS JOIN cal LEFT JOIN wl ON wl.sku = k.sku AND wl.week = cal.week),
+logged AS (SELECT *, ln(1 + lines) AS y_log FROM dense),
+f AS (SELECT sku, quantile_cont(y_log, 0.25) AS q1, quantile_cont(y_log, 0.75) AS q3 FROM logged GROUP BY 1),
+prepared AS (
+  SELECT sku, week, LEAST(GREATEST(y_log, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) AS y_clip,
+         CASE WHEN row_number() OVER (PARTITION BY sku ORDER BY week DESC) <= 6 THEN 'test' ELSE 'train' END AS split
+  FROM logged JOIN f USING (sku)),
+x AS (SELECT *, (week - DATE '1970-01-01')::DOUBLE AS xd FROM prepared),
+fit AS (SELECT sku, COUNT(*) AS train_rows, AVG(xd) AS mx, AVG(y_clip) AS my,
+               CASE WHEN var_pop(xd) > 0 THEN covar_pop(xd, y_clip) / var_pop(xd) ELSE 0 END AS slope
+        FROM x WHERE split = 'train' GROUP BY 1),
+af AS (SELECT sku, train_rows, exp(y_clip) - 1 AS a, exp(my + slope * (xd - mx)) - 1 AS f
+       FROM x JOIN fit USING (sku) WHERE split = 'test')
+SELECT sku, MAX(train_rows) AS train_rows, {METRICS} FROM af GROUP BY 1"""
