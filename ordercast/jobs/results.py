@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordercast.functions.dates import monday_on_or_after
 from ordercast.operators import ranking, results, scoring
 from ordercast.session import work_dir
 from ordercast.sources import tables
@@ -64,7 +65,8 @@ def overall_macro_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _paired_points(spark: SparkSession, base_dir: str) -> DataFrame:
     points = tables.forecast_points(spark, base_dir, ["result_id", "run_id", "model", "category", "step", "week", "yhat"])
-    actuals = scoring.weekly_actuals(tables.order_lines(spark, base_dir, ACTUALS_INPUT))
+    mondays = points.select(monday_on_or_after("week").alias("week"))
+    actuals = scoring.weekly_actuals(tables.order_lines(spark, base_dir, ACTUALS_INPUT), mondays)
     return scoring.pair_with_actuals(points, actuals)
 
 
@@ -81,7 +83,7 @@ def overall_pooled_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def align_forecasts_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
     points = tables.forecast_points(spark, base_dir, ["result_id", "category", "step", "week", "yhat"])
-    actuals = scoring.weekly_actuals(tables.order_lines(spark, base_dir, ACTUALS_INPUT))
+    actuals = scoring.weekly_actuals(tables.order_lines(spark, base_dir, ACTUALS_INPUT), points.select("week"))
     return scoring.align_by_date(points, actuals)
 
 

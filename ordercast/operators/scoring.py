@@ -16,10 +16,25 @@ from ordercast.operators.clean import dedupe_lines
 from ordercast.operators.series import weekly_quantity
 
 
-def weekly_actuals(lines: DataFrame) -> DataFrame:
-    """Units per exact category label and Monday week, over distinct lines of any status."""
-    rows = dedupe_lines(lines.select("line_id", "category_name", "created_at", "qty_ordered"))
-    return weekly_quantity(rows)
+def weekly_actuals(lines: DataFrame, weeks: DataFrame | None = None) -> DataFrame:
+    """Units per exact category label and Monday week, over distinct lines of any status.
+
+    ``weeks`` (a frame with a ``week`` date column), when given, drops lines ordered before
+    its earliest week before anything is shuffled.  The bound is a scalar subquery that
+    Spark evaluates first and pushes into the Parquet scan, so scoring recent forecasts
+    reads and de-duplicates only recent lines, not the whole history.  Weeks after the
+    latest one are cut by the join that follows; a second bound is not added because Spark
+    merges two subqueries over one table into a single struct-valued one, which is no longer
+    pushed into the scan.  Copies of a line share ``created_at``, so filtering first keeps
+    de-duplication exact.
+    """
+    rows = lines.select("line_id", "category_name", "created_at", "qty_ordered")
+    if weeks is not None:
+        # The subquery returns the bound in the column's own type: an expression wrapped
+        # around a subquery would keep the filter out of the scan.
+        start = weeks.agg(F.to_date(F.min("week")).cast("timestamp_ntz")).scalar()
+        rows = rows.where(F.col("created_at") >= start)
+    return weekly_quantity(dedupe_lines(rows))
 
 
 def pair_with_actuals(points: DataFrame, actuals: DataFrame) -> DataFrame:
