@@ -53,7 +53,9 @@ def top_series(smoothed: DataFrame, n: int = 3, key: str = "category") -> DataFr
 
 def prepare_quantity_series(clean: DataFrame, n: int = 3, horizon: int = HORIZON, **kwargs) -> DataFrame:
     """Trimmed, logged, scaled and smoothed weekly units of the top ``n`` series, split."""
-    smoothed = smoothed_quantity_series(clean, **kwargs)
+    # Read twice (to rank the series and to keep the top ones); its global quantile, range
+    # and interleaved smoothing are computed once instead of once per reader.
+    smoothed = checkpointed(smoothed_quantity_series(clean, **kwargs))
     top = top_series(smoothed, n).select("category")
     # ``top`` has at most n rows.
     kept = smoothed.join(F.broadcast(top), "category", "left_semi")
