@@ -9,9 +9,9 @@ Outputs are exactly-once:
 
 * ``clean_lines_stream`` writes with Spark's file sink, whose commit log makes replays of
   a micro-batch invisible to readers.
-* The weekly tables are kept by ``foreachBatch`` as committed versions named by batch id
-  (``VersionedTable``); a replayed batch finds its version already committed and does
-  nothing, so a restart never double counts.
+* The weekly tables are kept by ``foreachBatch`` as committed per-batch deltas named by
+  batch id, compacted into snapshots now and then (``AdditiveTable``); a replayed batch
+  finds its delta already committed and does nothing, so a restart never double counts.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from ordercast.functions.dates import week_start
 from ordercast.operators.clean import SOLD_STATUSES, BULK_QUANTITY, first_reason
-from ordercast.sources.sinks import list_committed, read_back, write_table
+from ordercast.sources.sinks import list_committed, write_table
 
 # How far behind the newest ``loaded_at`` a copy of a line may still arrive.
 DEDUPE_DELAY = "1 day"
@@ -33,31 +33,51 @@ DEDUPE_DELAY = "1 day"
 LATENESS_DAYS = 14
 
 
-class VersionedTable:
-    """A small keyed table kept as one committed folder per micro-batch."""
+class AdditiveTable:
+    """A keyed table of sums kept as append-only deltas plus periodic snapshots.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    Each micro-batch writes only its own totals, as a committed folder named by batch id, so
+    the cost of a batch follows the batch and not the size of the table.  Every
+    ``compact_every`` batches the sums so far are written once as a snapshot; readers add the
+    latest snapshot and the few deltas after it.  A replayed batch finds its delta committed
+    and writes nothing, so a restart never double counts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys, compact_every: int = 16):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.keys = list(keys)
+        self.values = [f.name for f in schema.fields if f.name not in self.keys]
+        self.compact_every = compact_every
 
     @staticmethod
     def _batch(name: str) -> int:
         return int(name.split("-")[0][1:])
 
-    def committed(self) -> list[str]:
-        return list_committed(self.spark, self.root)
+    def _committed(self, kind: str) -> list[str]:
+        return list_committed(self.spark, f"{self.root}/{kind}")
 
     def has_batch(self, batch_id: int) -> bool:
-        return any(self._batch(n) == batch_id for n in self.committed())
+        return any(self._batch(n) == batch_id for n in self._committed("deltas"))
 
     def current(self) -> DataFrame:
-        names = self.committed()
-        if not names:
+        paths, since = [], -1
+        snapshots = self._committed("snapshots")
+        if snapshots:
+            latest = max(snapshots, key=self._batch)
+            since = self._batch(latest)
+            paths.append(f"{self.root}/snapshots/{latest}")
+        paths += [f"{self.root}/deltas/{n}" for n in self._committed("deltas") if self._batch(n) > since]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        latest = max(names, key=self._batch)
-        return read_back(self.spark, f"{self.root}/{latest}", self.schema)
+        parts = self.spark.read.schema(self.schema).parquet(*paths)
+        sums = parts.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
+        return sums.select(*self.schema.fieldNames())
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        write_table(df.select(*self.schema.fieldNames()), f"{self.root}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    def commit(self, delta: DataFrame, batch_id: int) -> None:
+        tag = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        write_table(delta.select(*self.schema.fieldNames()), f"{self.root}/deltas/{tag}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            write_table(self.current(), f"{self.root}/snapshots/{tag}")
 
 
 def _deduped(lines: DataFrame, delay: str) -> DataFrame:
@@ -77,7 +97,7 @@ def weekly_counts_stream(lines: DataFrame, table_root: str, checkpoint: str, del
     """Keep line counts and units per (category, week) up to date; late lines update their
     week whenever they arrive.  Each micro-batch's totals are merged into the weekly table."""
     spark = lines.sparkSession
-    table = VersionedTable(spark, table_root, WEEKLY_SCHEMA)
+    table = AdditiveTable(spark, table_root, WEEKLY_SCHEMA, ["category", "week"])
     rows = _deduped(
         lines.where(F.col("created_at").isNotNull() & F.col("category_name").isNotNull())
         .select("line_id", "created_at", "loaded_at", "category_name", "qty_ordered"), delay)
@@ -87,17 +107,15 @@ def weekly_counts_stream(lines: DataFrame, table_root: str, checkpoint: str, del
             return
         delta = batch.groupBy(F.col("category_name").alias("category"), week_start("created_at").alias("week")).agg(
             F.count(F.lit(1)).alias("line_count"), F.coalesce(F.sum("qty_ordered"), F.lit(0)).cast("bigint").alias("units"))
-        merged = table.current().unionByName(delta).groupBy("category", "week").agg(
-            F.sum("line_count").cast("bigint").alias("line_count"), F.sum("units").cast("bigint").alias("units"))
-        table.commit(merged, batch_id)
+        table.commit(delta, batch_id)
 
     writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
 
-def weekly_table(spark: SparkSession, table_root: str, schema: StructType = WEEKLY_SCHEMA) -> DataFrame:
-    return VersionedTable(spark, table_root, schema).current()
+def weekly_table(spark: SparkSession, table_root: str) -> DataFrame:
+    return AdditiveTable(spark, table_root, WEEKLY_SCHEMA, ["category", "week"]).current()
 
 
 def line_checks() -> list:
@@ -146,7 +164,7 @@ def bounded_lateness_stream(lines: DataFrame, table_root: str, late_root: str, c
     final and nothing about it needs to be kept in memory.
     """
     spark = lines.sparkSession
-    table = VersionedTable(spark, table_root, BOUNDED_SCHEMA)
+    table = AdditiveTable(spark, table_root, BOUNDED_SCHEMA, ["category_name", "week"])
     rows = _deduped(
         lines.where(F.col("created_at").isNotNull() & F.col("category_name").isNotNull())
         .select("line_id", "created_at", "loaded_at", "category_name", "qty_ordered"), delay)
@@ -166,9 +184,7 @@ def bounded_lateness_stream(lines: DataFrame, table_root: str, late_root: str, c
                 F.coalesce(F.sum(F.when(~F.col("late"), F.col("qty_ordered"))), F.lit(0)).cast("bigint").alias("units"),
                 F.count(F.when(F.col("late"), 1)).alias("dropped_late"),
             )
-            merged = table.current().unionByName(delta).groupBy("category_name", "week").agg(
-                *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "units", "dropped_late")])
-            table.commit(merged, batch_id)
+            table.commit(delta, batch_id)
         finally:
             marked.unpersist()
 
@@ -179,4 +195,4 @@ def bounded_lateness_stream(lines: DataFrame, table_root: str, late_root: str, c
 
 def bounded_weekly_table(spark: SparkSession, table_root: str) -> DataFrame:
     """Weeks with at least one counted line."""
-    return VersionedTable(spark, table_root, BOUNDED_SCHEMA).current().where(F.col("lines") > 0)
+    return AdditiveTable(spark, table_root, BOUNDED_SCHEMA, ["category_name", "week"]).current().where(F.col("lines") > 0)

@@ -1,0 +1,35 @@
+"""The per-batch delta table behind the streaming weekly tables: sums over deltas and
+snapshots equal a brute-force sum, and a replayed batch is recognised."""
+
+from __future__ import annotations
+
+import datetime as dt
+import tempfile
+
+from ordercast.streaming.lines import WEEKLY_SCHEMA, AdditiveTable
+
+
+def test_deltas_and_snapshots_sum_like_a_brute_force(spark):
+    root = tempfile.mkdtemp(prefix="additive-")
+    table = AdditiveTable(spark, f"{root}/weekly", WEEKLY_SCHEMA, ["category", "week"], compact_every=2)
+    assert table.current().count() == 0
+    w1, w2 = dt.date(2023, 1, 2), dt.date(2023, 1, 9)
+    batches = [
+        [("A", w1, 2, 5)],
+        [("A", w1, 1, 1), ("B", w1, 3, 3)],
+        [("B", w2, 1, 2)],
+        [("A", w2, 4, 0), ("A", w1, 1, 1)],
+        [("B", w1, 2, 2)],
+    ]
+    expected: dict = {}
+    for batch_id, rows in enumerate(batches):
+        assert not table.has_batch(batch_id)
+        table.commit(spark.createDataFrame(rows, WEEKLY_SCHEMA), batch_id)
+        assert table.has_batch(batch_id)
+        for cat, week, n, u in rows:
+            c, s = expected.get((cat, week), (0, 0))
+            expected[(cat, week)] = (c + n, s + u)
+        got = {(r.category, r.week): (r.line_count, r.units) for r in table.current().collect()}
+        assert got == expected
+    # Two snapshots were written (after batches 1 and 3); the reader starts from the second.
+    assert [table._batch(n) for n in table._committed("snapshots")] == [1, 3]
