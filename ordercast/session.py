@@ -13,9 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and splits
-# skewed shuffle partitions at run time, ANSI mode makes bad casts fail loudly, and a
-# fixed session zone keeps zone-less timestamps stable.
+# skewed shuffle partitions at run time, ANSI mode makes bad casts fail loudly, a fixed
+# session zone keeps zone-less timestamps stable, and checkpoint files are removed by
+# Spark once nothing references them (jobs checkpoint small tables on every run).
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
