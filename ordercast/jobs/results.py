@@ -32,6 +32,12 @@ def best_model_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.best_model_per_group(rows, ["run_id", "category"]).select("run_id", "category", "model", "mae_2")
 
 
+def model_win_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each model wins a category of a run, over all stored runs."""
+    rows = ranking.with_mae_2(results.ok_results(current_results(spark, base_dir)).where(F.col("mae").isNotNull()))
+    return ranking.model_win_rate(rows)
+
+
 def best_model_overall(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = ranking.with_mae_2(results.ok_results(current_results(spark, base_dir)).where(F.col("mae").isNotNull()))
     return ranking.best_row_per_group(rows, ["run_id"]).select("run_id", "model", "category", "mae_2")

@@ -21,6 +21,15 @@ r AS (SELECT *, round_even(mae * 100, 0) / 100 AS mae_2 FROM ok WHERE mae IS NOT
 SELECT run_id, category, model, mae_2 FROM r
 QUALIFY row_number() OVER (PARTITION BY run_id, category ORDER BY mae_2, {MODEL_ORDER}, model) = 1"""
 
+# Per model over all runs: categories of a run it was scored in, how many it won, and the share.
+MODEL_WIN_RATE_SQL = f"""WITH {CURRENT_CTE},
+r AS (SELECT *, round_even(mae * 100, 0) / 100 AS mae_2 FROM ok WHERE mae IS NOT NULL),
+w AS (SELECT run_id, category, model AS winner FROM r
+      QUALIFY row_number() OVER (PARTITION BY run_id, category ORDER BY mae_2, {MODEL_ORDER}, model) = 1)
+SELECT r.model, COUNT(*) AS contests, COUNT(*) FILTER (WHERE r.model = w.winner) AS wins,
+       (COUNT(*) FILTER (WHERE r.model = w.winner))::DOUBLE / COUNT(*) AS win_share
+FROM r JOIN w USING (run_id, category) GROUP BY r.model"""
+
 BEST_MODEL_OVERALL_SQL = f"""WITH {CURRENT_CTE},
 r AS (SELECT *, round_even(mae * 100, 0) / 100 AS mae_2 FROM ok WHERE mae IS NOT NULL)
 SELECT run_id, model, category, mae_2 FROM r

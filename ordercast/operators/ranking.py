@@ -76,3 +76,21 @@ def peak_week(df: DataFrame, keys: Sequence[str], value: str = "yhat", carry: Se
     rows = df.where(F.col(value).isNotNull() & ~F.isnan(value))
     best = F.max_by(F.struct(*carry, "week", value), F.struct(F.col(value), -F.unix_date("week")))
     return rows.groupBy(*keys).agg(best.alias("_b")).select(*keys, *[f"_b.{c}" for c in carry], "_b.week", f"_b.{value}")
+
+
+def model_win_rate(scored: DataFrame, contest: Sequence[str] = ("run_id", "category")) -> DataFrame:
+    """Per model: the contests (by default a category of a run) it was scored in, how many it
+    won (lowest ``mae_2``, ties to the model order) and the share it won.
+
+    Winners are one row per contest; they meet the scored rows (a few models per contest) in
+    a join on the contest key, so no contest is ever gathered into one place.
+    """
+    contest = list(contest)
+    winners = best_model_per_group(scored, contest).select(*contest, F.col("model").alias("_winner"))
+    return (
+        scored.select(*contest, "model")
+        .join(winners, contest)
+        .groupBy("model")
+        .agg(F.count(F.lit(1)).alias("contests"), F.count(F.when(F.col("model") == F.col("_winner"), 1)).alias("wins"))
+        .select("model", "contests", "wins", (F.col("wins") / F.col("contests")).alias("win_share"))
+    )
