@@ -44,9 +44,12 @@ def backtest_top_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _network_forecast(spark: SparkSession, base_dir: str, spec: networks.NetSpec) -> DataFrame:
+    """Six weeks per series in units with the held-out actuals; a series the network could not
+    fit gets one status row instead of disappearing."""
     series = _count_series(spark, base_dir)
-    fc = model_backtests.network_forecast(series, spec)
-    return model_backtests.in_units(fc, series)
+    # The fitted forecasts are read twice (rows and the series they cover): kept, not refitted.
+    fc = checkpointed(model_backtests.in_units(model_backtests.network_forecast(series, spec), series))
+    return model_backtests.with_fit_status(fc, series, spec)
 
 
 def cnn_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,6 +70,21 @@ def network_forecast(series: DataFrame, spec: networks.NetSpec, key: str = "cate
     )
 
 
+def with_fit_status(forecasts: DataFrame, series: DataFrame, spec: networks.NetSpec, key: str = "category") -> DataFrame:
+    """Forecast rows marked ``ok``, plus one row per series the network could not forecast:
+    ``too_short`` when its training rows give no lag window, otherwise ``diverged``."""
+    train_rows = series.where(F.col("split") == "train").groupBy(key).agg(F.count(F.lit(1)).alias("_train"))
+    missing = (
+        series.select(key).distinct()
+        .join(forecasts.select(key).distinct(), key, "left_anti")
+        .join(train_rows, key, "left")
+    )
+    status = F.when(F.coalesce(F.col("_train"), F.lit(0)) <= spec.length, F.lit("too_short")).otherwise(F.lit("diverged"))
+    empty = [F.lit(None).cast(forecasts.schema[c].dataType).alias(c) for c in forecasts.columns if c not in (key, "model")]
+    filler = missing.select(key, F.lit(spec.name).alias("model"), *empty, status.alias("status"))
+    return forecasts.withColumn("status", F.lit("ok")).unionByName(filler)
+
+
 def additive_log_forecast(series: DataFrame, key: str = "category", prior: float = FLEXIBLE_PRIOR) -> DataFrame:
     fc = forecast_additive(series, [key], "y_clip", changepoint_prior=prior, at="test")
     return fc.where(F.col("status") == "ok").select(key, "model", "step", F.col("yhat").alias("yhat_log"))

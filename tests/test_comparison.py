@@ -45,3 +45,20 @@ def test_leaderboard_winners_match_brute_force(spark):
         assert [r.model for r in rows if r.best_in_category] == [best.model]
     overall = min(board, key=lambda r: (r.mae_2, r.category, ORDER[r.model]))
     assert [(r.category, r.model) for r in board if r.best_overall] == [(overall.category, overall.model)]
+
+
+def test_series_too_short_for_a_window_get_a_status_row(spark):
+    rows = []
+    start = dt.date(2022, 1, 3)
+    for cat, n in (("Long", 40), ("Short", 10)):
+        for i in range(n):
+            y = math.log1p(10 + 3 * math.sin(i / 2))
+            rows.append((cat, start + dt.timedelta(weeks=i), 10, y, y, "test" if i >= n - 6 else "train"))
+    series = spark.createDataFrame(rows, "category string, week date, line_count long, y_log double, y_clip double, split string")
+    spec = dataclasses.replace(networks.CNN, epochs=2)
+    fc = model_backtests.in_units(model_backtests.network_forecast(series, spec), series)
+    out = model_backtests.with_fit_status(fc, series, spec).collect()
+    assert sorted((r.category, r.status) for r in out if r.status != "ok") == [("Short", "too_short")]
+    short = [r for r in out if r.category == "Short"][0]
+    assert short.step is None and short.yhat is None and short.model == "CNN"
+    assert sorted(r.step for r in out if r.category == "Long") == [1, 2, 3, 4, 5, 6]
