@@ -95,6 +95,7 @@ def copied_lines(docs: DataFrame, min_words: int = 20, rare: int = 50, id_col: s
     leads = lines.select("id", F.explode(F.array_distinct(F.concat(single, double))).alias("x")).select("id", "x.*").where("usable")
     first = leads.groupBy("lead", "single").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     first = first.where((F.col("n") > 1) & (~F.col("single") | (F.col("n") <= rare))).select("lead", "single", "first")
+    first = stored(first, "leads")  # apart, so that Spark can split the join where one lead is everywhere
     pairs = leads.join(first, ["lead", "single"]).where("id != first").select("id", "first").distinct()
 
     @F.pandas_udf("array<int>")

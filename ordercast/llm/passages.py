@@ -62,7 +62,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, id_col: str = "doc_i
         hashed, "id long, number int, start int, end int, words int, digest long"), "sentences")
     place = F.struct("id", "start")
     first = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = (found.join(first.select("digest", "first"), "digest").where((place > F.col("first")))
+    first = stored(first.select("digest", "first"), "repeated-sentences")  # apart, so that Spark can split the join where one sentence is everywhere
+    later = (found.join(first, "digest").where((place > F.col("first")))
              .groupBy("id").agg(F.sort_array(F.collect_set(F.struct("number", "start", "end", "words"))).alias("units")))
 
     @F.pandas_udf("array<struct<start: int, end: int>>")

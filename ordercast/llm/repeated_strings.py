@@ -147,7 +147,8 @@ def repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
 
     found = source.mapInArrow(anchored, "anchor long, whole long, id long, start int, n int")
     shared = found.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed")).where("times > 1")
-    found = stored(found.join(shared.select("anchor", "mixed"), "anchor"), "anchors")
+    shared = stored(shared.select("anchor", "mixed"), "shared-anchors")  # apart, so that Spark can split the join where one anchor is everywhere
+    found = stored(found.join(shared, "anchor"), "anchors")
     place = F.struct("id", "start")
     first = found.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.max("mixed").alias("mixed"), F.min("n").alias("n"))
     first = stored(first.where("mixed or first != last"), "first-anchors")
