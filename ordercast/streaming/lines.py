@@ -1,17 +1,12 @@
 """Structured Streaming jobs over order lines as they arrive from the export.
 
-Arrival order follows ``loaded_at``.  A re-exported copy of a line is identical to the
-original, ``loaded_at`` included, so copies are dropped by a de-duplication keyed by
-``line_id`` whose state is bounded by a watermark on ``loaded_at``
-(``dropDuplicatesWithinWatermark``): state never grows with the history of the stream.
-
-Outputs are exactly-once:
-
-* ``clean_lines_stream`` writes with Spark's file sink, whose commit log makes replays of
-  a micro-batch invisible to readers.
-* The weekly tables are kept by ``foreachBatch`` as committed per-batch deltas named by
-  batch id, compacted into snapshots now and then (``AdditiveTable``); a replayed batch
-  finds its delta already committed and does nothing, so a restart never double counts.
+A re-exported copy of a line is identical to the original, ``loaded_at`` included.  So each
+micro-batch is compared with the stored ids of its own arrival dates only (``SeenLines``), and a
+line or a whole file may come any time later without being lost or counted twice.  No state
+is held in memory between batches.
+
+Everything a batch writes is tied to its batch id.  A batch that runs again after a crash
+finds what it has already committed and adds only the rest, so readers see each line once.
 """
 
 from __future__ import annotations
@@ -25,10 +20,9 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from ordercast.functions.dates import week_start
 from ordercast.operators.clean import SOLD_STATUSES, BULK_QUANTITY, first_reason
-from ordercast.sources.sinks import list_committed, write_table
+from ordercast.session import checkpointed
+from ordercast.sources.sinks import existing_folders, list_committed, write_batch_once, write_table
 
-# How far behind the newest ``loaded_at`` a copy of a line may still arrive.
-DEDUPE_DELAY = "1 day"
 # Lines may reach the export this long after their week ends and still count.
 LATENESS_DAYS = 14
 
@@ -57,16 +51,14 @@ class AdditiveTable:
         return list_committed(self.spark, f"{self.root}/{kind}")
 
     def has_batch(self, batch_id: int) -> bool:
-        return any(self._batch(n) == batch_id for n in self._committed("deltas"))
+        return bool(list_committed(self.spark, f"{self.root}/deltas", f"b{batch_id:012d}-*"))
 
     def current(self) -> DataFrame:
-        paths, since = [], -1
         snapshots = self._committed("snapshots")
-        if snapshots:
-            latest = max(snapshots, key=self._batch)
-            since = self._batch(latest)
-            paths.append(f"{self.root}/snapshots/{latest}")
-        paths += [f"{self.root}/deltas/{n}" for n in self._committed("deltas") if self._batch(n) > since]
+        since = self._batch(snapshots[-1]) if snapshots else -1
+        # One folder per batch: two attempts of a batch may both have been committed.
+        deltas = {self._batch(n): n for n in self._committed("deltas") if self._batch(n) > since}
+        paths = [f"{self.root}/snapshots/{n}" for n in snapshots[-1:]] + [f"{self.root}/deltas/{n}" for n in deltas.values()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         parts = self.spark.read.schema(self.schema).parquet(*paths)
@@ -80,10 +72,27 @@ class AdditiveTable:
             write_table(self.current(), f"{self.root}/snapshots/{tag}")
 
 
-def _deduped(lines: DataFrame, delay: str) -> DataFrame:
-    # Watermarks need a zoned timestamp; the zone-less arrival time is read in the session zone.
-    timed = lines.withColumn("_arrived", F.col("loaded_at").cast("timestamp"))
-    return timed.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark(["line_id"]).drop("_arrived")
+class SeenLines:
+    """Ids of the lines handled so far, stored by arrival date."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The lines of a micro-batch that no earlier batch had, one row each; their ids are stored.
+
+        Only the dates that occur in the batch are read.  Ids carry their batch, so when a
+        batch runs again it does not take its own lines for copies.
+        """
+        lines = checkpointed(batch.dropDuplicates(["line_id"]).withColumn(
+            "day", F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date"))))
+        days = [str(row.day) for row in lines.select("day").distinct().collect()]  # a batch spans few dates
+        known = [f"{self.root}/{name}" for day in days for name in existing_folders(self.spark, self.root, f"day={day}")]
+        if known:
+            ids = self.spark.read.schema("line_id bigint, batch bigint").parquet(*known).where(F.col("batch") < batch_id)
+            lines = checkpointed(lines.join(ids, "line_id", "left_anti"))
+        lines.select("line_id", F.lit(batch_id).cast("bigint").alias("batch"), "day").write.mode("append").partitionBy("day").parquet(self.root)
+        return lines.drop("day")
 
 
 WEEKLY_SCHEMA = StructType([
@@ -92,20 +101,20 @@ WEEKLY_SCHEMA = StructType([
 ])
 
 
-def weekly_counts_stream(lines: DataFrame, table_root: str, checkpoint: str, delay: str = DEDUPE_DELAY,
+def weekly_counts_stream(lines: DataFrame, table_root: str, checkpoint: str,
                          trigger_once: bool = True) -> StreamingQuery:
     """Keep line counts and units per (category, week) up to date; late lines update their
     week whenever they arrive.  Each micro-batch's totals are merged into the weekly table."""
     spark = lines.sparkSession
     table = AdditiveTable(spark, table_root, WEEKLY_SCHEMA, ["category", "week"])
-    rows = _deduped(
-        lines.where(F.col("created_at").isNotNull() & F.col("category_name").isNotNull())
-        .select("line_id", "created_at", "loaded_at", "category_name", "qty_ordered"), delay)
+    seen = SeenLines(spark, f"{table_root}/seen")
+    rows = lines.where(F.col("created_at").isNotNull() & F.col("category_name").isNotNull()).select(
+        "line_id", "created_at", "loaded_at", "category_name", "qty_ordered")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        delta = batch.groupBy(F.col("category_name").alias("category"), week_start("created_at").alias("week")).agg(
+        delta = seen.fresh(batch, batch_id).groupBy(F.col("category_name").alias("category"), week_start("created_at").alias("week")).agg(
             F.count(F.lit(1)).alias("line_count"), F.coalesce(F.sum("qty_ordered"), F.lit(0)).cast("bigint").alias("units"))
         table.commit(delta, batch_id)
 
@@ -129,23 +138,22 @@ def line_checks() -> list:
 
 
 def clean_lines_stream(lines: DataFrame, clean_path: str, quarantine_path: str, checkpoint_root: str,
-                       delay: str = DEDUPE_DELAY, trigger_once: bool = True) -> list[StreamingQuery]:
+                       trigger_once: bool = True) -> StreamingQuery:
     """Validate each line once: accepted lines go to the clean table, rejected ones with the
-    first failing reason to the quarantine table.  Two queries, each with its own checkpoint
-    and exactly-once file sink."""
-    checked = _deduped(lines, delay).select(
-        "line_id", week_start("created_at").alias("week"), "category_name", "qty_ordered",
-        first_reason(line_checks()).alias("reason"),
-    ).withColumn("accepted", F.col("reason").isNull())
-    out = checked.select("line_id", "week", "category_name", "qty_ordered", "accepted", "reason")
-    queries = []
-    for name, rows, path in (("clean", out.where(F.col("accepted")), clean_path),
-                             ("quarantine", out.where(~F.col("accepted")), quarantine_path)):
-        writer = (rows.writeStream.format("parquet").option("path", path)
-                  .option("checkpointLocation", f"{checkpoint_root}/{name}").outputMode("append"))
-        writer = writer.trigger(availableNow=True) if trigger_once else writer
-        queries.append(writer.start())
-    return queries
+    first failing reason to the quarantine table.  Both tables hold a folder per micro-batch."""
+    seen = SeenLines(lines.sparkSession, f"{checkpoint_root}/seen")
+
+    def validate(batch: DataFrame, batch_id: int) -> None:
+        checked = seen.fresh(batch, batch_id).select(
+            "line_id", week_start("created_at").alias("week"), "category_name", "qty_ordered",
+            first_reason(line_checks()).alias("reason")).withColumn("accepted", F.col("reason").isNull())
+        write_batch_once(checked.where("accepted"), clean_path, batch_id)
+        write_batch_once(checked.where("not accepted"), quarantine_path, batch_id)
+
+    rows = lines.select("line_id", "created_at", "loaded_at", "category_name", "qty_ordered", "status")
+    writer = rows.writeStream.foreachBatch(validate).option("checkpointLocation", f"{checkpoint_root}/stream")
+    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    return writer.start()
 
 
 BOUNDED_SCHEMA = StructType([
@@ -155,7 +163,7 @@ BOUNDED_SCHEMA = StructType([
 
 
 def bounded_lateness_stream(lines: DataFrame, table_root: str, late_root: str, checkpoint: str,
-                            lateness_days: int = LATENESS_DAYS, delay: str = DEDUPE_DELAY,
+                            lateness_days: int = LATENESS_DAYS,
                             trigger_once: bool = True) -> StreamingQuery:
     """Weekly units that accept a line only until ``lateness_days`` after its week ends.
 
@@ -165,28 +173,22 @@ def bounded_lateness_stream(lines: DataFrame, table_root: str, late_root: str, c
     """
     spark = lines.sparkSession
     table = AdditiveTable(spark, table_root, BOUNDED_SCHEMA, ["category_name", "week"])
-    rows = _deduped(
-        lines.where(F.col("created_at").isNotNull() & F.col("category_name").isNotNull())
-        .select("line_id", "created_at", "loaded_at", "category_name", "qty_ordered"), delay)
+    seen = SeenLines(spark, f"{table_root}/seen")
+    rows = lines.where(F.col("created_at").isNotNull() & F.col("category_name").isNotNull()).select(
+        "line_id", "created_at", "loaded_at", "category_name", "qty_ordered")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        # The batch feeds two writes (late side table and weekly delta); keep it for both
-        # instead of reading the micro-batch from the source twice.
-        marked = batch.withColumn("week", week_start("created_at")).withColumn(
-            "late", F.col("loaded_at") >= F.date_add("week", 7 + lateness_days).cast("timestamp_ntz")).persist()
-        try:
-            late = marked.where(F.col("late"))
-            write_table(late.drop("late"), f"{late_root}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-            delta = marked.groupBy("category_name", "week").agg(
-                F.count(F.when(~F.col("late"), 1)).alias("lines"),
-                F.coalesce(F.sum(F.when(~F.col("late"), F.col("qty_ordered"))), F.lit(0)).cast("bigint").alias("units"),
-                F.count(F.when(F.col("late"), 1)).alias("dropped_late"),
-            )
-            table.commit(delta, batch_id)
-        finally:
-            marked.unpersist()
+        marked = seen.fresh(batch, batch_id).withColumn("week", week_start("created_at")).withColumn(
+            "late", F.col("loaded_at") >= F.date_add("week", 7 + lateness_days).cast("timestamp_ntz"))
+        write_batch_once(marked.where("late").drop("late"), late_root, batch_id)
+        delta = marked.groupBy("category_name", "week").agg(
+            F.count(F.when(~F.col("late"), 1)).alias("lines"),
+            F.coalesce(F.sum(F.when(~F.col("late"), F.col("qty_ordered"))), F.lit(0)).cast("bigint").alias("units"),
+            F.count(F.when(F.col("late"), 1)).alias("dropped_late"),
+        )
+        table.commit(delta, batch_id)
 
     writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
