@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 # Month-year text as the shop exports it: month without or with a leading zero, a dash and
 # a four-digit year, e.g. 7-2022 or 07-2022.
-MONTH_YEAR_PATTERN = r"^([0-9]{1,2})-([0-9]{4})$"
+MONTH_YEAR_PATTERN = r"^([0-9]{1,2})-([0-9]{4})\z"
 # A full ISO date, e.g. 2022-07-15.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Timestamp text as written into uploaded workbooks.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

@@ -32,9 +32,9 @@ def top_categories(lines: DataFrame, n: int = 3, key: str = "category_name") ->
     return top_n(category_totals(lines, key), "units", key, n).select("rank", key, "units")
 
 
-def scrub_orders(lines: DataFrame, n: int = 3, key: str = "category_name",
+def scrub_orders(lines: DataFrame, n: int | None = 3, key: str = "category_name",
                  columns: list[str] | None = None) -> DataFrame:
-    """Distinct qualifying lines of the top ``n`` categories.
+    """Distinct qualifying lines of the top ``n`` categories, or of all when ``n`` is ``None``.
 
     All columns unchanged by default.  A consumer that reads only some of them names them in
     ``columns``: copies of a line are identical, so de-duplicating ``line_id`` and those
@@ -43,16 +43,20 @@ def scrub_orders(lines: DataFrame, n: int = 3, key: str = "category_name",
     """
     wanted = list(lines.columns) if columns is None else list(columns)
     narrow = wanted if "line_id" in wanted else ["line_id", *wanted]
-    top = top_categories(lines, n, key).select(key)
-    qualifying = lines.where(is_qualifying() & F.col(key).isNotNull())
-    # ``top`` has at most n rows.
-    kept = qualifying.join(F.broadcast(top), key, "left_semi").select(*narrow)
-    return dedupe_lines(kept).select(*wanted)
+    kept = lines.where(is_qualifying() & F.col(key).isNotNull())
+    if n is not None:
+        # The join table has at most n rows.
+        kept = kept.join(F.broadcast(top_categories(lines, n, key).select(key)), key, "left_semi")
+    return dedupe_lines(kept.select(*narrow)).select(*wanted)
 
 
 def write_clean_lines(clean: DataFrame, path: str, key: str = "category_name") -> DataFrame:
-    """Write the clean lines partitioned by category and continue from the written table."""
-    write_table(clean, path, partition_by=[key])
+    """Write the clean lines partitioned by category and continue from the written table.
+
+    Folders are named by a copy of the category: a folder name cannot tell an empty label from
+    a missing one, so the files keep the label itself.
+    """
+    write_table(clean.withColumn(f"{key}_folder", F.col(key)), path, partition_by=[f"{key}_folder"])
     return read_back(clean.sparkSession, path, clean.schema)
 
 
