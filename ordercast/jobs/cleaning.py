@@ -19,10 +19,10 @@ COUNT_PATH_COLUMNS = ["category_name", "created_at"]
 QUANTITY_PATH_COLUMNS = ["category_name", "month_year", "qty_ordered"]
 
 
-def scrubbed_lines(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Distinct qualifying lines of the three best-selling categories (not persisted),
-    all columns or only ``columns``."""
-    return scrub.scrub_orders(tables.order_lines(spark, base_dir, SCRUB_INPUT), columns=columns)
+def scrubbed_lines(spark: SparkSession, base_dir: str, columns: list[str] | None = None, n: int | None = 3) -> DataFrame:
+    """Distinct qualifying lines of the ``n`` best-selling categories, or of all when ``n`` is
+    ``None`` (not persisted), all columns or only ``columns``."""
+    return scrub.scrub_orders(tables.order_lines(spark, base_dir, SCRUB_INPUT), n, columns=columns)
 
 
 def scrub_orders(spark: SparkSession, base_dir: str, show_profile: bool = True) -> DataFrame:

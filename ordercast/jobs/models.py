@@ -10,16 +10,20 @@ from ordercast.functions.numeric import inverse_log
 from ordercast.jobs.cleaning import COUNT_PATH_COLUMNS, QUANTITY_PATH_COLUMNS, scrubbed_lines
 from ordercast.models import networks
 from ordercast.models.additive import forecast_additive
+from ordercast.operators.results import stack_results
+from ordercast.operators.series import catalog_weekly_demand
 from ordercast.plans import model_backtests
 from ordercast.plans.count_path import prepare_count_series
 from ordercast.plans.quantity_path import prepare_quantity_series
 from ordercast.session import checkpointed
+from ordercast.sources import tables
 
 
-def _count_series(spark: SparkSession, base_dir: str) -> DataFrame:
+def _count_series(spark: SparkSession, base_dir: str, categories: int | None = None) -> DataFrame:
+    # Every category takes part unless the caller asks for the best-selling ones only.
     # One row per (series, week), read by every model branch: materialised once so the
     # branches fit models instead of re-deriving the series from the order lines.
-    return checkpointed(prepare_count_series(scrubbed_lines(spark, base_dir, COUNT_PATH_COLUMNS)))
+    return checkpointed(prepare_count_series(scrubbed_lines(spark, base_dir, COUNT_PATH_COLUMNS, categories)))
 
 
 def _quantity_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,20 +64,28 @@ def lstm_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return _network_forecast(spark, base_dir, networks.LSTM)
 
 
+def _brand_panels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepared weekly line counts of every catalog category of every brand; a brand is a panel."""
+    lines = tables.order_lines(spark, base_dir, ["line_id", "sku", "created_at", "qty_ordered", "status"])
+    catalog = tables.product_catalog(spark, base_dir, ["sku", "brand", "category_name"])
+    weekly = catalog_weekly_demand(lines, catalog, ["brand", "category_name"])
+    return checkpointed(model_backtests.panel_series(weekly, "brand", "category_name"))
+
+
 def cnn_panel_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model_backtests.panel_forecast(_count_series(spark, base_dir), networks.PANEL_CNN)
+    return model_backtests.panel_forecast(_brand_panels(spark, base_dir), networks.PANEL_CNN)
 
 
 def lstm_panel_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model_backtests.panel_forecast(_count_series(spark, base_dir), networks.PANEL_LSTM)
+    return model_backtests.panel_forecast(_brand_panels(spark, base_dir), networks.PANEL_LSTM)
 
 
 def backtest_panel_cnn(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model_backtests.panel_backtest(_count_series(spark, base_dir), networks.PANEL_CNN, "macro")
+    return model_backtests.panel_backtest(_brand_panels(spark, base_dir), networks.PANEL_CNN, "macro")
 
 
 def backtest_panel_lstm(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model_backtests.panel_backtest(_count_series(spark, base_dir), networks.PANEL_LSTM, "pooled")
+    return model_backtests.panel_backtest(_brand_panels(spark, base_dir), networks.PANEL_LSTM, "pooled")
 
 
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,18 +93,25 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recursive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fitted convolutional model of each series rolled forward six weeks from its seed
-    window, on the scaled axis (each step feeds the previous prediction back in)."""
+    """The fitted networks of each series rolled forward six weeks from its seed window, on the
+    scaled axis (each step feeds the previous prediction back in)."""
     series = _count_series(spark, base_dir)
-    _, _, seeds, weights = model_backtests.network_parts(series, networks.CNN)
-    fc = networks.recursive_forecast(weights, seeds, ["category"], networks.CNN, 6)
-    return fc.select("category", "model", "step", F.col("yhat_scaled")[0].alias("yhat_scaled"))
+
+    def rolled(spec: networks.NetSpec) -> DataFrame:
+        _, _, seeds, weights = model_backtests.network_parts(series, spec)
+        fc = networks.recursive_forecast(weights, seeds, ["category"], spec, 6)
+        return fc.select("category", "model", "step", F.col("yhat_scaled")[0].alias("yhat_scaled"))
+
+    return stack_results(rolled(networks.CNN), rolled(networks.LSTM))
 
 
 def fitted_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One-step in-sample predictions of the convolutional model on its training windows."""
+    """One-step in-sample predictions of the networks on their training windows."""
     series = _count_series(spark, base_dir)
-    _, wins, _, weights = model_backtests.network_parts(series, networks.CNN)
-    fitted = networks.fitted_values(weights, wins, ["category"], networks.CNN)
-    return fitted.select("category", "model", "week", F.col("fitted")[0].alias("fitted"),
-                         F.col("target")[0].alias("target"))
+
+    def fitted(spec: networks.NetSpec) -> DataFrame:
+        _, wins, _, weights = model_backtests.network_parts(series, spec)
+        values = networks.fitted_values(weights, wins, ["category"], spec)
+        return values.select("category", "model", "week", F.col("fitted")[0].alias("fitted"), F.col("target")[0].alias("target"))
+
+    return stack_results(fitted(networks.CNN), fitted(networks.LSTM))

@@ -19,12 +19,16 @@ def current_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return results.latest_results(tables.model_results(spark, base_dir, results.RESULT_COLUMNS))
 
 
-def latest_model_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current results, upserted into a result store keyed by run, category and model."""
-    current = current_results(spark, base_dir)
-    store = ResultStore(spark, work_dir(spark, "result_store"), current.schema)
-    store.commit(results.merge_results(store.current(), current))
-    return store.current()
+def latest_model_results(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
+    """Current results per run, category and model, after merging the stored rows into a result store.
+
+    ``store_path`` names a store that earlier runs filled; merging the same rows again changes
+    nothing.  Without it the run starts a store of its own.
+    """
+    stored = tables.model_results(spark, base_dir, results.RESULT_COLUMNS).select(*results.RESULT_COLUMNS)
+    store = ResultStore(spark, store_path or work_dir(spark, "result_store"), stored.schema)
+    store.commit(results.merge_results(store.current(), stored))
+    return results.latest_results(store.current())
 
 
 def best_model_per_category(spark: SparkSession, base_dir: str) -> DataFrame:

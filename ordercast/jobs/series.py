@@ -64,7 +64,8 @@ def index_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def smooth_interleaved(spark: SparkSession, base_dir: str) -> DataFrame:
-    return windows.smooth_interleaved(_weekly_units(spark, base_dir), ["week", "category_name"], "units", 3, "smooth")
+    # Positions and values both come from the weekly table: written once, so the lines are read once.
+    return windows.smooth_interleaved(checkpointed(_weekly_units(spark, base_dir)), ["week", "category_name"], "units", 3, "smooth")
 
 
 def smooth_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +143,8 @@ def seed_window(spark: SparkSession, base_dir: str, length: int = 12) -> DataFra
 
 def weekly_demand_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Week by category matrix of line counts of the clean categories, zero-filled."""
-    return series.pivot_wide(prepare_count_series(spark, base_dir), "category", "line_count")
+    dense = count_path.prepare_count_series(scrubbed_lines(spark, base_dir, COUNT_PATH_COLUMNS, None))
+    return series.demand_matrix(dense, "category", "line_count")
 
 
 def linear_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -206,17 +206,14 @@ FROM smoothed WHERE category IN (SELECT category FROM top)"""
 BRAND_CATEGORY_TREND_BACKTEST_SQL = f"""WITH {_QUALIFYING_SKU_LINES},
 wl AS (SELECT p.brand, p.category_name, {WEEK} AS week, COUNT(*) AS lines
        FROM ql JOIN product_catalog p ON p.sku = ql.sku GROUP BY 1, 2, 3),
-cal AS (SELECT unnest(generate_series(MIN(week), MAX(week), INTERVAL 7 DAY))::DATE AS week FROM wl),
-keys AS (SELECT DISTINCT brand, category_name FROM wl),
-dense AS (SELECT k.brand, k.category_name, cal.week, COALESCE(wl.lines, 0) AS lines
-          FROM keys k CROSS JOIN cal LEFT JOIN wl
-            ON wl.brand = k.brand AND wl.category_name = k.category_name AND wl.week = cal.week),
-logged AS (SELECT *, ln(1 + lines) AS y_log FROM dense),
-f AS (SELECT brand, category_name, quantile_cont(y_log, 0.25) AS q1, quantile_cont(y_log, 0.75) AS q3
-      FROM logged GROUP BY 1, 2),
+keys AS (SELECT brand, category_name, unnest(generate_series(MIN(week), (SELECT MAX(week) FROM wl), INTERVAL 7 DAY))::DATE AS week FROM wl GROUP BY brand, category_name),
+dense AS (SELECT k.brand, k.category_name, k.week, COALESCE(wl.lines, 0) AS lines FROM keys k LEFT JOIN wl ON wl.brand = k.brand AND wl.category_name = k.category_name AND wl.week = k.week),
+logged AS (SELECT *, ln(1 + lines) AS y_log,
+                  CASE WHEN row_number() OVER (PARTITION BY brand, category_name ORDER BY week DESC) <= 6 THEN 'test' ELSE 'train' END AS split FROM dense),
+f AS (SELECT brand, category_name, quantile_cont(y_log, 0.25) AS q1, quantile_cont(y_log, 0.75) AS q3 FROM logged WHERE split = 'train' GROUP BY brand, category_name),
 prepared AS (
-  SELECT brand, category_name, week, LEAST(GREATEST(y_log, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) AS y_clip,
-         CASE WHEN row_number() OVER (PARTITION BY brand, category_name ORDER BY week DESC) <= 6 THEN 'test' ELSE 'train' END AS split
+  SELECT brand, category_name, week, split, CASE WHEN split = 'train' AND q3 > q1
+         THEN LEAST(GREATEST(y_log, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) ELSE y_log END AS y_clip
   FROM logged JOIN f USING (brand, category_name)),
 x AS (SELECT *, (week - DATE '1970-01-01')::DOUBLE AS xd FROM prepared),
 fit AS (SELECT brand, category_name, COUNT(*) AS train_rows, AVG(xd) AS mx, AVG(y_clip) AS my,
@@ -227,18 +224,17 @@ af AS (SELECT brand, category_name, train_rows, exp(y_clip) - 1 AS a, exp(my + s
 SELECT brand, category_name, MAX(train_rows) AS train_rows, {METRICS} FROM af GROUP BY 1, 2"""
 
 # The same backtest keyed by product code: every sku's weekly count of distinct qualifying
-# lines, dense on the calendar weeks of the whole sku table.
+# lines, with a row for every calendar week from its first sale on.
 SKU_TREND_BACKTEST_SQL = f"""WITH {_QUALIFYING_SKU_LINES},
 wl AS (SELECT sku, {WEEK} AS week, COUNT(*) AS lines FROM ql GROUP BY 1, 2),
-cal AS (SELECT unnest(generate_series(MIN(week), MAX(week), INTERVAL 7 DAY))::DATE AS week FROM wl),
-keys AS (SELECT DISTINCT sku FROM wl),
-dense AS (SELECT k.sku, cal.week, COALESCE(wl.lines, 0) AS lines
-          FROM keys k CROSS JOIN cal LEFT JOIN wl ON wl.sku = k.sku AND wl.week = cal.week),
-logged AS (SELECT *, ln(1 + lines) AS y_log FROM dense),
-f AS (SELECT sku, quantile_cont(y_log, 0.25) AS q1, quantile_cont(y_log, 0.75) AS q3 FROM logged GROUP BY 1),
+keys AS (SELECT sku, unnest(generate_series(MIN(week), (SELECT MAX(week) FROM wl), INTERVAL 7 DAY))::DATE AS week FROM wl GROUP BY sku),
+dense AS (SELECT k.sku, k.week, COALESCE(wl.lines, 0) AS lines FROM keys k LEFT JOIN wl ON wl.sku = k.sku AND wl.week = k.week),
+logged AS (SELECT *, ln(1 + lines) AS y_log,
+                  CASE WHEN row_number() OVER (PARTITION BY sku ORDER BY week DESC) <= 6 THEN 'test' ELSE 'train' END AS split FROM dense),
+f AS (SELECT sku, quantile_cont(y_log, 0.25) AS q1, quantile_cont(y_log, 0.75) AS q3 FROM logged WHERE split = 'train' GROUP BY sku),
 prepared AS (
-  SELECT sku, week, LEAST(GREATEST(y_log, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) AS y_clip,
-         CASE WHEN row_number() OVER (PARTITION BY sku ORDER BY week DESC) <= 6 THEN 'test' ELSE 'train' END AS split
+  SELECT sku, week, split, CASE WHEN split = 'train' AND q3 > q1
+         THEN LEAST(GREATEST(y_log, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) ELSE y_log END AS y_clip
   FROM logged JOIN f USING (sku)),
 x AS (SELECT *, (week - DATE '1970-01-01')::DOUBLE AS xd FROM prepared),
 fit AS (SELECT sku, COUNT(*) AS train_rows, AVG(xd) AS mx, AVG(y_clip) AS my,

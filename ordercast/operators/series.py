@@ -114,11 +114,10 @@ def densify(series: DataFrame, keys: Sequence[str], value: str, spine: str = "ob
     return merged.withColumn(value, F.coalesce(F.col(value), F.lit(fill).cast(series.schema[value].dataType)))
 
 
-def pivot_wide(series: DataFrame, key: str, value: str, values: Sequence[str] | None = None) -> DataFrame:
-    """Week by key matrix for presentation, zero-filled (pivot leaves empty cells null)."""
-    grouped = series.groupBy("week")
-    pivoted = (grouped.pivot(key, list(values)) if values is not None else grouped.pivot(key)).agg(F.first(value))
-    return pivoted.fillna(0).orderBy("week")
+def demand_matrix(series: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per week of a dense table: the names of all series in order, and their values in the same order."""
+    cells = series.groupBy("week").agg(F.sort_array(F.collect_list(F.struct(key, value))).alias("cells"))
+    return cells.select("week", F.col(f"cells.{key}").alias(key), F.col(f"cells.{value}").alias(value))
 
 
 def panel_shape(series: DataFrame, key: str = "category", split: str = "split") -> DataFrame:

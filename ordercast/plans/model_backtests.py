@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ordercast.functions.metrics import mae, mape_unmasked, metric_aggs, rmse
-from ordercast.functions.numeric import inverse_log, round_half_even
+from ordercast.functions.numeric import inverse_log, log_transform, round_half_even
 from ordercast.models import networks
 from ordercast.models.additive import FLEXIBLE_PRIOR, STIFF_PRIOR, forecast_additive
 from ordercast.operators import ranking, scaling, windows
+from ordercast.operators.quantiles import clip_outliers
 from ordercast.operators.results import stack_results
+from ordercast.operators.series import densify
 from ordercast.session import checkpointed, fit_partitions
 
 HORIZON = 6
@@ -32,13 +34,16 @@ def scaled_series(series: DataFrame, keys, scaler: str) -> DataFrame:
     return out.withColumnRenamed("lo", "center").withColumnRenamed("range", "scale")
 
 
-def test_steps(series: DataFrame, key: str = "category") -> DataFrame:
-    """Held-out rows numbered 1..h in week order, so forecasts can be paired by position."""
-    w = Window.partitionBy(key).orderBy("week")
+def test_steps(series: DataFrame, *keys: str) -> DataFrame:
+    """Held-out rows numbered 1..h in week order, so forecasts can be paired by position.
+
+    ``line_count`` is what was really ordered: outliers are clipped for training, not for scoring.
+    """
+    w = Window.partitionBy(*keys).orderBy("week")
     return (
         series.where(F.col("split") == "test")
         .withColumn("step", F.row_number().over(w).cast("int"))
-        .select(key, "step", "week", "y_clip")
+        .select(*keys, "step", "week", F.col("line_count").cast("double").alias("actual"))
     )
 
 
@@ -93,13 +98,16 @@ def additive_log_forecast(series: DataFrame, key: str = "category", prior: float
 def in_units(forecasts: DataFrame, series: DataFrame, key: str = "category") -> DataFrame:
     """Forecasts paired with held-out weeks by step, both in units."""
     return forecasts.join(test_steps(series, key), [key, "step"]).select(
-        key, "model", "step", "week", inverse_log("yhat_log").alias("yhat"), inverse_log("y_clip").alias("actual"))
+        key, "model", "step", "week", inverse_log("yhat_log").alias("yhat"), "actual")
 
 
 def compare_models(series: DataFrame, key: str = "category",
                    specs=(networks.CNN, "Prophet", networks.LSTM)) -> DataFrame:
     """Leaderboard of the comparison run: per (series, model) errors in units, MAE rounded
-    to two places, the best model per series and the single best row overall."""
+    to two places, the best model per series and the single best row overall.
+
+    Every series has a row for every model.  ``status`` is ``ok``, or says why there are no
+    errors: ``too_short`` for the model's training window, or ``diverged``."""
     parts = []
     for spec in specs:
         parts.append(additive_log_forecast(series, key) if spec == "Prophet" else network_forecast(series, spec, key))
@@ -112,28 +120,40 @@ def compare_models(series: DataFrame, key: str = "category",
     best_cat = ranking.best_model_per_group(metrics, [key]).select(key, F.col("model").alias("_best"))
     overall = ranking.best_row_per_group(metrics.withColumn("_all", F.lit(1)), ["_all"]).select(
         F.col("model").alias("_om"), F.col(key).alias("_oc"))
+    length = F.create_map(*[F.lit(x) for s in specs for x in ((s, 1) if s == "Prophet" else (s.name, s.length))])
+    train = series.groupBy(key).agg(F.count(F.when(F.col("split") == "train", 1)).alias("_train"))
+    grid = train.select(key, "_train", F.explode(F.map_keys(length)).alias("model"))
+    missing = F.when(F.col("_train") <= length[F.col("model")], "too_short").otherwise("diverged")
     # ``best_cat`` has one row per series, so its size follows the run: the join is left to
     # adaptive execution, which broadcasts it only when the measured side is small.
     # ``overall`` is a single row.
     board = (
-        metrics.join(best_cat, key)
-        .crossJoin(F.broadcast(overall))
+        grid.join(metrics, [key, "model"], "left").join(best_cat, key, "left")
+        .join(F.broadcast(overall), F.lit(True), "left")
         .select(
             key, "model", ranking.model_order().alias("model_order"), "points", "mae", "rmse", "mape", "smape", "mae_2",
-            (F.col("model") == F.col("_best")).alias("best_in_category"),
-            ((F.col("model") == F.col("_om")) & (F.col(key) == F.col("_oc"))).alias("best_overall"),
+            F.coalesce(F.col("model") == F.col("_best"), F.lit(False)).alias("best_in_category"),
+            F.coalesce((F.col("model") == F.col("_om")) & (F.col(key) == F.col("_oc")), F.lit(False)).alias("best_overall"),
             round_half_even("smape", 2).alias("smape_2"),
+            F.when(F.col("points").isNotNull(), "ok").otherwise(missing).alias("status"),
         )
     )
     return board
 
 
+def panel_series(weekly: DataFrame, panel: str, key: str, value: str = "lines") -> DataFrame:
+    """Weekly counts of many panels prepared as the networks read them: a row for every series and
+    observed week, logged, clipped to each series' fences, the last weeks held out."""
+    named = weekly.select(F.col(panel).alias("panel"), F.col(key).alias("category"), "week", F.col(value).alias("line_count"))
+    keys = ["panel", "category"]
+    dense = densify(checkpointed(named), keys, "line_count").drop("observed").withColumn("y_log", log_transform("line_count"))
+    return windows.holdout_split(clip_outliers(dense, keys, "y_log", "y_clip"), keys, HORIZON)
+
+
 def panel_forecast(series: DataFrame, spec: networks.NetSpec, key: str = "category", panel: str = "panel",
                    horizon: int = HORIZON) -> DataFrame:
     """One network per panel over all its series jointly; per (panel, series, step) forecasts
     and actuals in units."""
-    if panel not in series.columns:
-        series = series.withColumn(panel, F.lit("all"))
     scaled = scaled_series(series, [panel, key], SCALERS[spec.kind])
     train = scaled.where(F.col("split") == "train")
     wins = windows.panel_lag_windows(train, [panel], key, "y_scaled", spec.length)
@@ -146,13 +166,12 @@ def panel_forecast(series: DataFrame, spec: networks.NetSpec, key: str = "catego
         .select(panel, "model", "step", F.col("categories")[F.col("_i")].alias(key), "yhat_scaled")
     )
     params = scaled.groupBy(panel, key).agg(F.first("center").alias("center"), F.first("scale").alias("scale"))
-    steps = test_steps(series, key)
+    steps = test_steps(series, panel, key)
     return (
         per_series.join(params, [panel, key])
-        .join(steps, [key, "step"])
+        .join(steps, [panel, key, "step"])
         .select(panel, key, "model", "step", "week",
-                inverse_log(scaling.inverse_scale("yhat_scaled", "center", "scale")).alias("yhat"),
-                inverse_log("y_clip").alias("actual"))
+                inverse_log(scaling.inverse_scale("yhat_scaled", "center", "scale")).alias("yhat"), "actual")
     )
 
 
