@@ -98,17 +98,18 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset in it for each of ``lengths``, which fall.
 
-    Items that fill a bin take one each, the others are placed by the sum-of-squares rule.  That rule
-    keeps bins of many gaps open for what may come; when nothing more comes, their items are placed again by best fit.
+    Items that fill a bin take one each; those of a quarter bin or more are placed by the
+    sum-of-squares rule.  That rule keeps bins of many gaps open for what may come.  At the end the items
+    of open bins and the small ones are placed by best fit, so what is small fills the gaps.
     """
-    full = int(np.searchsorted(-lengths, -capacity, "right"))
+    full, small = np.searchsorted(-lengths, [-capacity, -capacity / 4], "right")
     bins, offsets = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
-    rest = lengths[full:]
-    at, offset = sum_of_squares(rest, capacity)
-    again = np.bincount(at, rest)[at] < capacity if len(rest) else np.zeros(0, bool)
-    more, offset[again] = best_fit(rest[again], capacity)
-    at[again] = more + at.max(initial=-1) + 1
-    bins[full:], offsets[full:] = at + full, offset
+    at, offset = sum_of_squares(lengths[full:small], capacity)
+    closed = np.bincount(at, lengths[full:small])[at] == capacity if len(at) else np.zeros(0, bool)
+    rest = np.append(np.flatnonzero(~closed) + full, np.arange(small, len(lengths)))
+    bins[full:small], offsets[full:small] = at + full, offset
+    more, offsets[rest] = best_fit(lengths[rest], capacity)
+    bins[rest] = more + full + at.max(initial=-1) + 1
     return bins, offsets
 
 
