@@ -88,8 +88,9 @@ def backtest_panel_lstm(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_backtests.panel_backtest(_brand_panels(spark, base_dir), networks.PANEL_LSTM, "pooled")
 
 
-def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model_backtests.compare_models(_count_series(spark, base_dir))
+def compare_models(spark: SparkSession, base_dir: str, categories: int | None = None) -> DataFrame:
+    """Leaderboard over every category, or over the ``categories`` best-selling ones."""
+    return model_backtests.compare_models(_count_series(spark, base_dir, categories))
 
 
 def recursive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
