@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.functions.dates import monday_on_or_after
+from ordercast.functions.metrics import MEASURES, Measure
 from ordercast.operators import ranking, results, scoring
-from ordercast.session import work_dir
+from ordercast.session import checkpointed, work_dir
 from ordercast.sources import tables
 from ordercast.sources.sinks import ResultStore, write_single_csv
 
@@ -91,6 +92,17 @@ def overall_pooled_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
         "run_id", "model", "points", "mae", "rmse", "mape", "smape")
 
 
+def score_custom_metrics(spark: SparkSession, base_dir: str, measures: dict[str, Measure] = MEASURES) -> DataFrame:
+    """Every stored forecast by measures of the caller's own, named in ``measures``."""
+    scored = scoring.score_measures(_paired_points(spark, base_dir), ["result_id", "run_id", "model", "category"], measures)
+    return scored.select("result_id", "run_id", "model", "category", "metric", "value")
+
+
+def ensemble_stored_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the mean of the models' stored forecasts beats the best single model, per run and category."""
+    return scoring.score_ensembles(checkpointed(_paired_points(spark, base_dir)))
+
+
 def align_forecasts_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
     points = tables.forecast_points(spark, base_dir, ["result_id", "category", "step", "week", "yhat"])
     actuals = scoring.weekly_actuals(tables.order_lines(spark, base_dir, ACTUALS_INPUT), points.select("week"))

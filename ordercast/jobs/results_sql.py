@@ -91,3 +91,20 @@ FROM forecast_points fp JOIN actuals a ON a.category_name = fp.category AND a.we
 PEAK_FORECAST_WEEK_SQL = """
 SELECT result_id, category, week, yhat FROM forecast_points WHERE NOT lower(yhat::VARCHAR) = 'nan'
 QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY yhat DESC, week) = 1"""
+
+SCORE_CUSTOM_METRICS_SQL = f"""WITH {ACTUALS_CTE},
+m AS (SELECT result_id, run_id, model, category, AVG(f - a) AS bias, 100 * SUM(abs(a - f)) / NULLIF(SUM(CASE WHEN f IS NOT NULL THEN abs(a) END), 0) AS wape,
+             median(abs(a - f)) AS median_ae FROM paired GROUP BY ALL)
+SELECT result_id, run_id, model, category, unnest(['bias', 'wape', 'median_ae']) AS metric, unnest([bias, wape, median_ae]) AS value FROM m"""
+
+ENSEMBLE_STORED_FORECASTS_SQL = f"""WITH {ACTUALS_CTE},
+cur AS (SELECT *, date_trunc('week', week + 6)::DATE AS monday FROM paired
+        QUALIFY result_id = MAX(result_id) OVER (PARTITION BY run_id, category, model)),
+members AS (SELECT run_id, category, COUNT(DISTINCT model) AS members FROM cur GROUP BY ALL HAVING COUNT(DISTINCT model) > 1),
+common AS (SELECT run_id, category, step, monday, AVG(f) AS mean, ANY_VALUE(a) AS a, COUNT(f) AS n FROM cur GROUP BY ALL),
+used AS (SELECT c.* FROM common c JOIN members USING (run_id, category) WHERE n = members),
+combined AS (SELECT run_id, category, COUNT(*) AS points, AVG(abs(mean - a)) AS mae FROM used GROUP BY ALL),
+alone AS (SELECT run_id, category, model, AVG(abs(cur.f - cur.a)) AS mae FROM cur JOIN used USING (run_id, category, step, monday) GROUP BY ALL),
+best AS (SELECT * FROM alone QUALIFY row_number() OVER (PARTITION BY run_id, category ORDER BY mae, {MODEL_ORDER}, model) = 1)
+SELECT m.run_id, m.category, m.members, COALESCE(points, 0) AS points, c.mae, b.model AS best_model, b.mae AS best_mae
+FROM members m LEFT JOIN combined c USING (run_id, category) LEFT JOIN best b USING (run_id, category)"""

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ordercast.functions.dates import monday_on_or_after
-from ordercast.functions.metrics import metric_aggs
+from ordercast.functions.metrics import Measure, metric_aggs
 from ordercast.operators.clean import dedupe_lines
+from ordercast.operators.ranking import model_order
 from ordercast.operators.series import weekly_quantity
 
 
@@ -62,3 +64,38 @@ def align_by_date(points: DataFrame, actuals: DataFrame) -> DataFrame:
     """Inner join of forecast points to observed weekly actuals on equal category and date."""
     acts = actuals.select(F.col("category_name").alias("category"), "week", F.col("units").alias("actual"))
     return points.join(acts, ["category", "week"]).select("result_id", "step", "week", "yhat", "actual")
+
+
+def score_measures(paired: DataFrame, keys, measures: dict[str, Measure]) -> DataFrame:
+    """One row per group and measure: ``metric`` and ``value``, null without points or where undefined.
+
+    A measure gets a group's actual values and forecasts as two arrays in step order.  It may use Spark's
+    functions or a user-defined function, and a new one changes no other row.
+    """
+    point = F.when(F.col("f").isNotNull(), F.struct("step", "a", "f"))
+    points = paired.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    values = [F.struct(F.lit(name).alias("metric"), F.when(F.size("points") > 0, rule(F.col("points.a"), F.col("points.f"))).cast("double").alias("value"))
+              for name, rule in measures.items()]
+    scored = points.select(*keys, F.inline(F.array(*values)))
+    return scored.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+
+
+def score_ensembles(paired: DataFrame) -> DataFrame:
+    """Per run and category: the error of the mean of its models' forecasts, and of the best model alone.
+
+    A model takes part with its result of the largest ``result_id``.  Only points that every model forecast
+    (same step, same Monday) count.  Categories that one model forecast are left out.
+    """
+    contest = ["run_id", "category"]
+    newest = F.max("result_id").over(Window.partitionBy(*contest, "model"))
+    rows = paired.withColumn("newest", newest).where("result_id = newest").withColumn("monday", monday_on_or_after("week"))
+    members = rows.groupBy(*contest).agg(F.count_distinct("model").alias("members")).where("members > 1")
+    points = rows.groupBy(*contest, "step", "monday").agg(
+        F.count("f").alias("n"), F.avg("f").alias("mean"), F.first("a").alias("a"), F.collect_list(F.struct("model", "f")).alias("each"))
+    shared = points.join(members, contest).where("n = members")
+    combined = shared.groupBy(*contest).agg(F.count("*").alias("points"), F.avg(F.abs(F.col("mean") - F.col("a"))).alias("mae"))
+    alone = shared.select(*contest, "a", F.inline("each")).groupBy(*contest, "model").agg(F.avg(F.abs(F.col("f") - F.col("a"))).alias("mae"))
+    best = alone.groupBy(*contest).agg(F.min_by(F.struct("model", "mae"), F.struct("mae", model_order(), "model")).alias("best"))
+    return members.join(combined, contest, "left").join(best, contest, "left").select(
+        *contest, "members", F.coalesce("points", F.lit(0)).alias("points"), "mae",
+        F.col("best.model").alias("best_model"), F.col("best.mae").alias("best_mae"))

@@ -36,9 +36,11 @@ def prepare_count_series(clean: DataFrame, key: str = "category_name", out_key:
     # One row per (series, week): small, and read three times by ``densify`` (spine, series
     # keys, observed rows), so it is written once to the shared checkpoint folder rather than
     # recomputed from the order lines; a fresh copy per call is never stale.
-    counts = checkpointed(weekly_counts(clean, key, out_key))
-    dense = densify(counts, [out_key], "line_count", spine=spine).drop("observed")
-    logged = dense.withColumn("y_log", log_transform("line_count"))
-    clipped = clip_outliers(logged, [out_key], "y_log", "y_clip", k)
-    split = holdout_split(clipped, [out_key], horizon)
-    return split.select(out_key, "week", "line_count", "y_log", "y_clip", "split")
+    return prepare_weekly(checkpointed(weekly_counts(clean, key, out_key)), [out_key], horizon, k, spine)
+
+
+def prepare_weekly(counts: DataFrame, keys: list[str], horizon: int = HORIZON, k: float = 1.5, spine: str = "observed") -> DataFrame:
+    """The same from weekly counts (``keys``, ``week``, ``line_count``), which are read several times."""
+    dense = densify(counts, keys, "line_count", spine=spine).drop("observed")
+    clipped = clip_outliers(dense.withColumn("y_log", log_transform("line_count")), keys, "y_log", "y_clip", k)
+    return holdout_split(clipped, keys, horizon).select(*keys, "week", "line_count", "y_log", "y_clip", "split")

@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ordercast.functions.metrics import mae, mape_unmasked, metric_aggs, rmse
-from ordercast.functions.numeric import inverse_log, log_transform, round_half_even
+from ordercast.functions.numeric import inverse_log, round_half_even
 from ordercast.models import networks
 from ordercast.models.additive import FLEXIBLE_PRIOR, STIFF_PRIOR, forecast_additive
 from ordercast.operators import ranking, scaling, windows
-from ordercast.operators.quantiles import clip_outliers
 from ordercast.operators.results import stack_results
-from ordercast.operators.series import densify
+from ordercast.plans.count_path import HORIZON, prepare_weekly
 from ordercast.session import checkpointed, fit_partitions
 
-HORIZON = 6
 # Which scaler each network family is trained with.
 SCALERS = {"cnn": "robust", "lstm": "minmax"}
 
@@ -145,9 +143,7 @@ def panel_series(weekly: DataFrame, panel: str, key: str, value: str = "lines")
     """Weekly counts of many panels prepared as the networks read them: a row for every series and
     observed week, logged, clipped to each series' fences, the last weeks held out."""
     named = weekly.select(F.col(panel).alias("panel"), F.col(key).alias("category"), "week", F.col(value).alias("line_count"))
-    keys = ["panel", "category"]
-    dense = densify(checkpointed(named), keys, "line_count").drop("observed").withColumn("y_log", log_transform("line_count"))
-    return windows.holdout_split(clip_outliers(dense, keys, "y_log", "y_clip"), keys, HORIZON)
+    return prepare_weekly(checkpointed(named), ["panel", "category"])
 
 
 def panel_forecast(series: DataFrame, spec: networks.NetSpec, key: str = "category", panel: str = "panel",
