@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by cross-polytope hashing.
 
 A vector is turned by pseudo-random rotations (signs and a fast Hadamard transform, three
-times) and hashed to the coordinate axis nearest to it, sign included.  Two such axes make a
+times) and hashed to the coordinate axis nearest to it, sign included.  Three such axes make a
 bucket; besides its own bucket each vector also looks into the next likely ones.  Vectors
 that meet in a bucket are compared by their exact cosine.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 from ordercast.llm.components import components
 from ordercast.llm.tables import column, stored
 
-TABLES = 5  # independent hash tables
+TABLES = 6  # independent hash tables
+AXES = 3  # nearest axes that make a bucket
 PROBES = 4  # buckets per table: a vector's own, then the next likely ones
 BLOCK = 512  # vectors of one bucket that one comparison takes from either side
 
@@ -43,20 +44,25 @@ def buckets(vectors: np.ndarray, seed: int = 7) -> np.ndarray:
     random = np.random.default_rng(seed)
     out = np.empty((n, TABLES, PROBES), np.int64)
     rows = np.arange(n)
+    weights = (2 * size) ** np.arange(AXES)
+    switched = np.arange(2 ** AXES)[:, None] >> np.arange(AXES) & 1  # every choice of axes that take the second nearest
     for table in range(TABLES):
-        axes = []
-        for _ in range(2):
+        axes, gaps = np.empty((2, n, AXES), np.int64), np.empty((n, AXES))
+        for k in range(AXES):
             x = padded
             for _ in range(3):
                 x = hadamard(x * random.choice([-1.0, 1.0], size)) / np.sqrt(size)
             length = np.abs(x)
             best = length.argmax(axis=1)
+            gaps[:, k] = length[rows, best]
             length[rows, best] = -1
             second = length.argmax(axis=1)
-            axes.append([2 * i + (x[rows, i] < 0) for i in (best, second)])
-        (a, a2), (b, b2) = axes
-        for probe, (i, j) in enumerate(((a, b), (a2, b), (a, b2), (a2, b2))):
-            out[:, table, probe] = i * 2 * size + j
+            gaps[:, k] -= length[rows, second]
+            axes[:, :, k] = [2 * i + (x[rows, i] < 0) for i in (best, second)]
+        # The smaller the gaps to the second nearest axes, the likelier a near vector has those.
+        likely = np.argsort(gaps ** 2 @ switched.T, axis=1, kind="stable")[:, :PROBES]
+        for probe in range(PROBES):
+            out[:, table, probe] = np.where(switched[likely[:, probe]], axes[1], axes[0]) @ weights
     return out.reshape(n, -1)
 
 
