@@ -41,6 +41,10 @@ def prepare_count_series(clean: DataFrame, key: str = "category_name", out_key:
 
 def prepare_weekly(counts: DataFrame, keys: list[str], horizon: int = HORIZON, k: float = 1.5, spine: str = "observed") -> DataFrame:
     """The same from weekly counts (``keys``, ``week``, ``line_count``), which are read several times."""
-    dense = densify(counts, keys, "line_count", spine=spine).drop("observed")
+    return prepare_dense(densify(counts, keys, "line_count", spine=spine), keys, horizon, k)
+
+
+def prepare_dense(dense: DataFrame, keys: list[str], horizon: int = HORIZON, k: float = 1.5) -> DataFrame:
+    """The same from counts that have a row for every week already."""
     clipped = clip_outliers(dense.withColumn("y_log", log_transform("line_count")), keys, "y_log", "y_clip", k)
     return holdout_split(clipped, keys, horizon).select(*keys, "week", "line_count", "y_log", "y_clip", "split")

@@ -20,6 +20,8 @@ from ordercast.operators.results import stack_results
 from ordercast.plans.count_path import HORIZON, prepare_weekly
 from ordercast.session import checkpointed, fit_partitions
 
+# The models of a comparison run, in report order.
+SPECS = (networks.CNN, "Prophet", networks.LSTM)
 # Which scaler each network family is trained with.
 SCALERS = {"cnn": "robust", "lstm": "minmax"}
 
@@ -93,6 +95,11 @@ def additive_log_forecast(series: DataFrame, key: str = "category", prior: float
     return fc.where(F.col("status") == "ok").select(key, "model", "step", F.col("yhat").alias("yhat_log"))
 
 
+def log_forecast(series: DataFrame, spec: networks.NetSpec | str, key: str = "category") -> DataFrame:
+    """Held-out forecasts of one model, ``"Prophet"`` or a network, on the log scale."""
+    return additive_log_forecast(series, key) if spec == "Prophet" else network_forecast(series, spec, key)
+
+
 def in_units(forecasts: DataFrame, series: DataFrame, key: str = "category") -> DataFrame:
     """Forecasts paired with held-out weeks by step, both in units."""
     return forecasts.join(test_steps(series, key), [key, "step"]).select(
@@ -100,16 +107,13 @@ def in_units(forecasts: DataFrame, series: DataFrame, key: str = "category") ->
 
 
 def compare_models(series: DataFrame, key: str = "category",
-                   specs=(networks.CNN, "Prophet", networks.LSTM)) -> DataFrame:
+                   specs=SPECS) -> DataFrame:
     """Leaderboard of the comparison run: per (series, model) errors in units, MAE rounded
     to two places, the best model per series and the single best row overall.
 
     Every series has a row for every model.  ``status`` is ``ok``, or says why there are no
     errors: ``too_short`` for the model's training window, or ``diverged``."""
-    parts = []
-    for spec in specs:
-        parts.append(additive_log_forecast(series, key) if spec == "Prophet" else network_forecast(series, spec, key))
-    forecasts = stack_results(*parts)
+    forecasts = stack_results(*[log_forecast(series, spec, key) for spec in specs])
     # Fitted forecasts are few rows and costly to recompute; the leaderboard reads them three times.
     scored = checkpointed(in_units(forecasts, series, key))
     metrics = ranking.with_mae_2(
