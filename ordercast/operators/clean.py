@@ -54,14 +54,6 @@ def is_qualifying(status: str = "status", qty: str = "qty_ordered",
     return F.col(status).isin(*allowed) & F.col(qty).isNotNull() & (F.col(qty) < below)
 
 
-def filter_status(df: DataFrame, allowed: tuple[str, ...] = SOLD_STATUSES, column: str = "status") -> DataFrame:
-    return df.where(F.col(column).isin(*allowed))
-
-
-def filter_quantity(df: DataFrame, below: float = BULK_QUANTITY, column: str = "qty_ordered") -> DataFrame:
-    return df.where(F.col(column) < below)
-
-
 def drop_incomplete(df: DataFrame, required: list[str]) -> DataFrame:
     """Drop rows lacking any required value; a missing column fails the job."""
     require_columns(df, required)
