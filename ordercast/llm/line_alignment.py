@@ -1,4 +1,4 @@
-"""Copied blocks of lines: documents that share rare lines are aligned, and the later one loses what both have."""
+"""Copied blocks of lines: documents that share enough words in a row are aligned, and the later one loses what both have."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from ordercast.llm.tables import column, fresh_name, stored, with_result
 
+BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
+
 
 def patience_blocks(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     """Common blocks of two sequences by patience diff, as (start in a, start in b, length).
@@ -67,17 +69,16 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def copied_lines(docs: DataFrame, min_words: int = 20, rare: int = 50, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+def copied_lines(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines of each document that lie in a block copied from an earlier document.
 
-    Lines are compared in lower case with single spaces.  A line is a lead if at most ``rare``
-    documents have it; two lines in a row are a lead however many documents have them, so large groups
-    of copies are found too.  Every document is aligned with the first document (smallest id) of
-    each of its leads, and common blocks with at least ``min_words`` words count.
+    Lines are compared in lower case with single spaces, and blank lines do not count.  From every line,
+    the fewest lines forwards and backwards that hold ``min_words`` words are a lead, so each copied block
+    of that many words consists of leads.  Every document is aligned with the first document (smallest id) of
+    each of its leads, however many have it, and common blocks with at least ``min_words`` words count.
 
-    Returns ``id_col`` and ``lines``, the sorted numbers (from 0) of such lines, only for
-    documents that have some.  Null and empty texts have none and rows without an id are
+    Returns ``id_col`` and ``lines``, the sorted numbers (from 0) of such lines and the blank ones
+    after them, only for documents that have some.  Null and empty texts have none and rows without an id are
     ignored.  Rows that repeat an id are taken as one document, with any one of their texts.
     """
     source = docs.select(column(docs, id_col).alias("id"), F.split(column(docs, text_col), "\n").alias("raw"))
@@ -88,39 +89,64 @@ def copied_lines(docs: DataFrame, min_words: int = 20, rare: int = 50, id_col: s
         F.transform("form", lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, " ")))).alias("words"))
         .dropDuplicates(["id"]), "lines")
 
-    single = F.transform("digests", lambda x, i: F.struct(x.alias("lead"), (F.get("words", i) > 0).alias("usable"), F.lit(True).alias("single")))
-    double = F.transform("digests", lambda x, i: F.struct(
-        F.xxhash64(x, F.get("digests", i + 1)).alias("lead"),
-        ((F.get("words", i) > 0) & (F.get("words", i + 1) > 0)).alias("usable"), F.lit(False).alias("single")))
-    leads = lines.select("id", F.explode(F.array_distinct(F.concat(single, double))).alias("x")).select("id", "x.*").where("usable")
-    first = leads.groupBy("lead", "single").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    first = first.where((F.col("n") > 1) & (~F.col("single") | (F.col("n") <= rare))).select("lead", "single", "first")
+    @F.pandas_udf("array<long>")
+    def leads_of(digests: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(_leads(d[n > 0], n[n > 0], min_words)[2]) for d, n in zip(digests, words)])
+
+    leads = lines.select("id", F.explode(leads_of("digests", "words")).alias("lead"))
+    first = leads.groupBy("lead").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("lead", "first")
     first = stored(first, "leads")  # apart, so that Spark can split the join where one lead is everywhere
-    pairs = leads.join(first, ["lead", "single"]).where("id != first").select("id", "first").distinct()
+    pairs = leads.join(first, "lead").where("id != first").select("id", "first").distinct()
 
     @F.pandas_udf("array<int>")
-    def aligned(earlier: pd.Series, later: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([_in_blocks(a.tolist(), b.tolist(), n, min_words) for a, b, n in zip(earlier, later, words)])
+    def aligned(earlier: pd.Series, earlier_words: pd.Series, later: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([_in_blocks(*x, min_words) for x in zip(earlier, earlier_words, later, words)])
 
-    earlier = lines.select(F.col("id").alias("first"), F.col("digests").alias("earlier"))
+    earlier = lines.select(F.col("id").alias("first"), F.col("digests").alias("earlier"), F.col("words").alias("earlier_words"))
     both = pairs.join(earlier, "first").join(lines, "id")
-    found = both.select("id", F.explode(aligned("earlier", "digests", "words")).alias("line"))
+    found = both.select("id", F.explode(aligned("earlier", "earlier_words", "digests", "words")).alias("line"))
     return found.groupBy(F.col("id").alias(id_col)).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def _in_blocks(earlier: list[int], later: list[int], words: np.ndarray, min_words: int) -> list[int]:
-    return [k for _, j, n in patience_blocks(earlier, later) if words[j:j + n].sum() >= min_words for k in range(j, j + n)]
+def _runs(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of lines with ``min_words`` words that begin or end at each line."""
+    total = np.append(0, np.cumsum(words))
+    ends = np.searchsorted(total, total[:-1] + min_words)
+    starts = np.searchsorted(total, total[1:] - min_words, "right") - 1
+    ahead, back = np.flatnonzero(ends < len(total)), np.flatnonzero(starts >= 0)
+    return np.append(ahead, starts[back]), np.append(ends[ahead], back + 1)
+
+
+def _leads(digests: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs, and for each a number that tells its content wherever it stands."""
+    starts, ends = _runs(words, min_words)
+    rising, falling = (np.cumprod(np.append(np.uint64(1), np.full(len(digests), x, np.uint64))) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    total = np.append(np.uint64(0), np.cumsum(digests.view(np.uint64) * rising[:-1]))
+    return starts, ends, ((total[ends] - total[starts]) * falling[starts]).view(np.int64)
+
+
+def _in_blocks(earlier: np.ndarray, earlier_words: np.ndarray, later: np.ndarray, words: np.ndarray, min_words: int) -> list[int]:
+    """Numbers of the lines of ``later`` in blocks that ``earlier`` has too, with the blank lines after them."""
+    at = np.flatnonzero(words)
+    bounds = [0, *at[1:].tolist(), len(words)]
+    earlier, earlier_words, later, words = earlier[earlier_words > 0], earlier_words[earlier_words > 0], later[at], words[at]
+    blocks = [(j, j + n) for _, j, n in patience_blocks(earlier.tolist(), later.tolist()) if words[j:j + n].sum() >= min_words]
+    # Blocks that are repeated or stand in another order have no place in an alignment; their leads tell them.
+    starts, ends, leads = _leads(later, words, min_words)
+    same = np.isin(leads, _leads(earlier, earlier_words, min_words)[2])
+    blocks += zip(starts[same].tolist(), ends[same].tolist())
+    return sorted({k for a, b in blocks for k in range(bounds[a], bounds[b])})
 
 
-def drop_copied_lines(docs: DataFrame, min_words: int = 20, rare: int = 50, id_col: str = "doc_id",
-                      text_col: str = "text", lines_col: str | None = None) -> DataFrame:
+def drop_copied_lines(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text",
+                      lines_col: str | None = None) -> DataFrame:
     """``docs`` without the lines that ``copied_lines`` finds.
 
     All rows and columns stay, a text may become empty; ``lines_col``, if given, adds the numbers
     of the removed lines (empty where nothing went).
     """
     name = fresh_name(docs, "lines")
-    marked = with_result(docs, copied_lines(docs, min_words, rare, id_col, text_col), id_col, "lines", name)
+    marked = with_result(docs, copied_lines(docs, min_words, id_col, text_col), id_col, "lines", name)
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:

@@ -87,6 +87,18 @@ def test_copied_blocks_go_from_the_later_document(spark):
     assert got[2].text == f"{SENTENCES[9]}\n{SENTENCES[10]}"
 
 
+def test_copies_are_found_however_many_documents_have_them(spark):
+    long_line, halves = " ".join(SENTENCES[:3]), f"{SENTENCES[4]}\n\n{SENTENCES[5]}\n \n{SENTENCES[6]}"
+    texts = {0: f"Top.\n{long_line}\nMiddle.\n{long_line}", 1: " ".join(SENTENCES[7:10]), 2: halves}  # the first has its line twice
+    for i in range(3, 183, 3):
+        texts |= {i: f"Before {i}.\n{long_line}\n\nAfter {i}.", i + 1: texts[1], i + 2: halves.replace("\n \n", "\n")}
+    got = {r.doc_id: r for r in line_alignment.drop_copied_lines(frame(spark, texts), lines_col="gone").collect()}
+    assert [got[i].text for i in (1, 2)] == [texts[1], texts[2]]
+    for i in range(3, 183, 3):
+        assert got[i].text == f"Before {i}.\nAfter {i}." and got[i].gone == [1, 2]
+        assert got[i + 1].text == got[i + 2].text == ""
+
+
 def test_repeated_passages_keep_the_first_place(spark):
     passage = " ".join(SENTENCES[20:25])
     docs = frame(spark, {1: f"{SENTENCES[0]} {passage} {SENTENCES[1]}", 2: f"{SENTENCES[2]} {passage} {SENTENCES[3]}", 3: SENTENCES[0]})
