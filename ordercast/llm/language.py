@@ -33,15 +33,17 @@ def _slots(text: str | None) -> Iterator[np.ndarray]:
 
 def fit_text_model(docs: DataFrame, sample: int = 4000, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages and the log probabilities of byte triples in each, from about ``sample`` labelled rows.
+    """Languages and the log probabilities of byte triples in each, from about ``sample`` rows of each language.
 
-    The rows are those with the smallest hash of their id, so the same ones on every run.
+    A language with fewer rows gives all of them, so none is missing however rare it is.  The rows
+    are those with the smallest hash of id and text, so the same ones on every run.
     Counts are summed on the executors; the driver gets one row per language.
     """
-    rows = docs.select(F.xxhash64(column(docs, id_col)).alias("h"), column(docs, label_col).alias("label"),
+    rows = docs.select(F.xxhash64(column(docs, id_col), column(docs, text_col)).alias("h"), column(docs, label_col).alias("label"),
                        column(docs, text_col).alias("text")).where("label is not null and text is not null")
-    share = min(1.0, sample / max(1, rows.select("h").count()))
-    rows = rows.where(F.col("h") <= min(2**63 - 1, int((2 * share - 1) * 2**63))).select("label", "text")
+    sizes = rows.groupBy("label").agg(F.count("*").alias("n"))
+    below = (2 * sample / F.col("n") - 1) * 2.0**63
+    rows = rows.join(F.broadcast(sizes), "label").where((F.col("n") <= sample) | (F.col("h") < below)).select("label", "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}

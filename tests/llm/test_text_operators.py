@@ -226,6 +226,17 @@ def test_language_on_held_out_rows(spark):
     assert language.identify_language(docs, nothing).where("accepted or language is not null").count() == 0
 
 
+def test_rare_languages_stay_in_the_model(spark):
+    # Made-up words: the two languages share no letters.
+    rows = [(i, " ".join("".join(RANDOM.choices("theandoi", k=5)) for _ in range(20)), "en") for i in range(3000)]
+    rows += [(i, " ".join("".join(RANDOM.choices("ykvlspu", k=5)) for _ in range(20)), "fi") for i in range(3000, 3003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    fitted = language.fit_text_model(docs, sample=40)
+    assert fitted[0] == ["en", "fi"]
+    got = language.identify_language(docs.where("doc_id >= 2900"), fitted).join(docs, "doc_id")
+    assert got.where("text_language = lang").count() == 103
+
+
 def test_filters_keep_rows_and_columns_of_odd_input(spark, odd_docs):
     for change in (line_alignment.drop_copied_lines, passages.drop_repeated_passages):
         got = change(odd_docs)
