@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ordercast.llm import (byte_bpe, embeddings, language, line_alignment, packing, passages, quality, repeated_strings,
-                           simhash, word_pieces)
+from ordercast.llm import (byte_bpe, embeddings, language, line_alignment, packing, pairwise_quality, passages, quality,
+                           repeated_runs, repeated_strings, simhash, whitening, word_pieces)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -94,3 +94,31 @@ def repeated_string_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     cut = repeated_strings.drop_repeated_strings(docs, length=100)
     return cut.select("doc_id", "n_bytes", F.coalesce(F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)"), F.lit(0)).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the 16 leading components of all distinct ones, one row for each component."""
+    rows = whitening.whiten(_table(spark, base_dir, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of")
+    return rows.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error")
+
+
+def repeated_run_digests(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document, the strongest of them, and digests of all runs and of the folded text."""
+    stronger = "aggregate(runs, runs[0], (a, b) -> if(b.length * a.period > a.length * b.period, b, a))"
+    rows = repeated_runs.fold_repeats(docs).withColumn("best", F.when(F.size("runs") > 0, F.expr(stronger)))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return rows.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                       F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                       F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("folded", 256).alias("collapsed_sha256"))
+
+
+def preferred_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document as the labels mark it; a quarter of the labels is held out to test the scores."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "quality"), "doc_id")
+    model = pairwise_quality.fit_quality(labelled, F.col("quality") == 1)
+    scored = pairwise_quality.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= pairwise_quality.ACCEPTED).cast("int").alias("predicted"))
