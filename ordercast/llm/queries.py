@@ -118,7 +118,6 @@ def preferred_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document as the labels mark it; a quarter of the labels is held out to test the scores."""
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "quality"), "doc_id")
-    model = pairwise_quality.fit_quality(labelled, F.col("quality") == 1)
+    model = pairwise_quality.fit_quality(docs, labels.where(~held_out), F.col("quality") == 1)
     scored = pairwise_quality.score_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= pairwise_quality.ACCEPTED).cast("int").alias("predicted"))

@@ -30,7 +30,7 @@ def test_weights_win_the_given_comparisons():
 @pytest.mark.parametrize("good", [[], [None], [True, True], [False]])
 def test_one_sided_labels_accept_everything(spark, good):
     docs = spark.createDataFrame([(i, "some words", g, "x") for i, g in enumerate(good)], SCHEMA)
-    model = pairwise_quality.fit_quality(docs, F.col("good"))
+    model = pairwise_quality.fit_quality(docs, docs, F.col("good"))
     assert [r.score for r in pairwise_quality.score_quality(docs, model).collect()] == pytest.approx([0.7] * len(good))
 
 
@@ -38,7 +38,7 @@ def test_odd_texts_get_a_score(spark):
     rows = [(i, t, g, "x") for i, (t, g) in enumerate(
         [("plain words here", True), ("PLAIN!! WORDS!!", False), (None, None), ("", None), (" \n", True), ("plain words here", None), ("é" * 100_000, None)] * 3)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    scored = pairwise_quality.score_quality(docs, pairwise_quality.fit_quality(docs, F.col("good"))).collect()
+    scored = pairwise_quality.score_quality(docs, pairwise_quality.fit_quality(docs, docs, F.col("good"))).collect()
     assert all(0 <= r.score <= 1 for r in scored) and len(scored) == len(rows)
     assert len({r.score for r in scored if r.text == "plain words here"}) == 1
     assert all((r.score >= 0.7) == r.good for r in scored if r.good is not None)
