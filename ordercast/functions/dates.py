@@ -33,6 +33,13 @@ def monday_on_or_after(c) -> Column:
     return F.trunc(F.date_add(F.to_date(_col(c)), 6), "week")
 
 
+def wall_micros(c) -> Column:
+    """Microseconds since 1970 as a clock without a time zone counts them: days always have 24 hours."""
+    c = _col(c)
+    seconds = F.unix_date(F.to_date(c)).cast("long") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
 def parse_month_year(c) -> Column:
     """Lenient parse of month-year text into a date; anything unparseable becomes null.
 
