@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ordercast.functions.dates import monday_on_or_after
 from ordercast.functions.metrics import MEASURES, Measure
 from ordercast.operators import ranking, results, scoring
+from ordercast.operators.as_of import as_of_join
+from ordercast.operators.clean import dedupe_lines
 from ordercast.session import checkpointed, work_dir
 from ordercast.sources import tables
 from ordercast.sources.sinks import ResultStore, write_single_csv
@@ -112,3 +114,24 @@ def align_forecasts_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
 def peak_forecast_week(spark: SparkSession, base_dir: str) -> DataFrame:
     points = tables.forecast_points(spark, base_dir, ["result_id", "category", "week", "yhat"])
     return ranking.peak_week(points, ["result_id"])
+
+
+def trace_lines_to_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order line with the stored model result of its category that was current when it was placed."""
+    lines = dedupe_lines(tables.order_lines(spark, base_dir, ["line_id", "category_name", "created_at"]))
+    stored = results.ok_results(tables.model_results(spark, base_dir, ["fit_status", "category", "finished_at", "result_id", "model"]))
+    return as_of_join(lines, stored.withColumnRenamed("category", "category_name"), ["category_name"], "created_at", "finished_at",
+                      ["result_id", "model"]).select("line_id", "category_name", "created_at", "result_id", "model", "finished_at")
+
+
+def find_stale_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored results with the lines of their weeks, and how many of these reached the export after the fit."""
+    stored = tables.model_results(spark, base_dir, ["result_id", "category", "model", "finished_at", "train_weeks"])
+    points = tables.forecast_points(spark, base_dir, ["result_id", "week"])
+    lines = tables.order_lines(spark, base_dir, ["line_id", "category_name", "created_at", "loaded_at"])
+    return scoring.late_lines(stored, points, lines)
+
+
+def forecast_error_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored predictions that demand missed by unusually much for their category and model."""
+    return scoring.unusual_errors(_paired_points(spark, base_dir))

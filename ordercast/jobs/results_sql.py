@@ -108,3 +108,26 @@ alone AS (SELECT run_id, category, model, AVG(abs(cur.f - cur.a)) AS mae FROM cu
 best AS (SELECT * FROM alone QUALIFY row_number() OVER (PARTITION BY run_id, category ORDER BY mae, {MODEL_ORDER}, model) = 1)
 SELECT m.run_id, m.category, m.members, COALESCE(points, 0) AS points, c.mae, b.model AS best_model, b.mae AS best_mae
 FROM members m LEFT JOIN combined c USING (run_id, category) LEFT JOIN best b USING (run_id, category)"""
+
+TRACE_LINES_TO_RESULTS_SQL = """WITH l AS (SELECT DISTINCT line_id, category_name, created_at FROM order_lines),
+f AS (SELECT l.line_id, arg_max(r, (r.finished_at, r.result_id)) AS r FROM l JOIN model_results r
+      ON r.category = l.category_name AND r.finished_at <= l.created_at AND r.fit_status = 'ok' GROUP BY 1)
+SELECT l.*, f.r.result_id AS result_id, f.r.model AS model, f.r.finished_at AS finished_at FROM l LEFT JOIN f USING (line_id)"""
+
+FIND_STALE_RESULTS_SQL = """WITH p AS (SELECT result_id, MIN(date_trunc('week', week + 6))::DATE AS first, MAX(date_trunc('week', week + 6))::DATE AS to_week
+           FROM forecast_points GROUP BY 1),
+s AS (SELECT r.*, first - 7 * train_weeks AS from_week, to_week FROM model_results r JOIN p USING (result_id)),
+l AS (SELECT DISTINCT line_id, category_name, date_trunc('week', created_at)::DATE AS week, loaded_at FROM order_lines)
+SELECT s.result_id, s.category, s.model, s.finished_at, s.from_week::DATE AS from_week, s.to_week, COUNT(line_id) AS lines,
+       COUNT(CASE WHEN loaded_at > finished_at THEN 1 END) AS late_lines
+FROM s LEFT JOIN l ON l.category_name = s.category AND l.week BETWEEN s.from_week AND s.to_week GROUP BY ALL"""
+
+FORECAST_ERROR_ALERTS_SQL = """WITH u AS (SELECT category_name AS category, date_trunc('week', created_at)::DATE AS week, SUM(qty_ordered) AS n
+           FROM (SELECT DISTINCT * FROM order_lines) GROUP BY ALL),
+p AS (SELECT f.* REPLACE (date_trunc('week', f.week + 6)::DATE AS week) FROM forecast_points f
+      WHERE yhat::VARCHAR NOT IN ('nan', 'inf', '-inf', 'NaN', 'Infinity', '-Infinity')),
+e AS (SELECT p.*, COALESCE(n, 0)::BIGINT AS actual, COALESCE(n, 0) - yhat AS error FROM p LEFT JOIN u USING (category, week)),
+q AS (SELECT category, model, quantile_cont(error, 0.25) AS q1, quantile_cont(error, 0.75) AS q3 FROM e GROUP BY ALL),
+b AS (SELECT category, model, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT result_id, step, run_id, model, category, week, yhat, actual, error, lower, upper, CASE WHEN error > upper THEN 'above' ELSE 'below' END AS direction
+FROM e JOIN b USING (category, model) WHERE error < lower OR error > upper"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,3 +194,8 @@ def sku_trend_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     weekly = checkpointed(series.sku_weekly_demand(tables.order_lines(spark, base_dir, CATALOG_INPUT)))
     return backtests.keyed_trend_backtest(weekly, ["sku"])
+
+
+def load_model_frames(spark: SparkSession, base_dir: str, categories: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
+    """Weekly units of chosen categories, ready for a forecast; ``strict`` refuses tables with unreadable dates."""
+    return series.model_frames(tables.order_lines(spark, base_dir, QUANTITY_PATH_COLUMNS), categories, strict)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the weekly-series and feature jobs."""
 
-from ordercast.jobs.cleaning_sql import DISTINCT_LINES_CTE, PARSED_MONTH_YEAR_EXPR, QUALIFYING_CTES
+from ordercast.jobs.cleaning_sql import DISTINCT_LINES_CTE, PARSE_MONTH_YEAR_SQL, PARSED_MONTH_YEAR_EXPR, QUALIFYING_CTES
 
 WEEK = "date_trunc('week', created_at)::DATE"
 
@@ -243,3 +243,7 @@ fit AS (SELECT sku, COUNT(*) AS train_rows, AVG(xd) AS mx, AVG(y_clip) AS my,
 af AS (SELECT sku, train_rows, exp(y_clip) - 1 AS a, exp(my + slope * (xd - mx)) - 1 AS f
        FROM x JOIN fit USING (sku) WHERE split = 'test')
 SELECT sku, MAX(train_rows) AS train_rows, {METRICS} FROM af GROUP BY 1"""
+
+LOAD_MODEL_FRAMES_SQL = f"""WITH m AS ({PARSE_MONTH_YEAR_SQL}), d AS (SELECT DISTINCT month_year, week FROM m WHERE week IS NOT NULL)
+SELECT category_name AS category, week AS ds, SUM(qty_ordered)::BIGINT AS y FROM order_lines JOIN d USING (month_year)
+WHERE category_name IS NOT NULL AND qty_ordered IS NOT NULL GROUP BY ALL"""

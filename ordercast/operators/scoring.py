@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ordercast.functions.dates import monday_on_or_after
+from ordercast.functions.dates import monday_on_or_after, week_start
 from ordercast.functions.metrics import Measure, metric_aggs
 from ordercast.operators.clean import dedupe_lines
 from ordercast.operators.ranking import model_order
@@ -99,3 +99,40 @@ def score_ensembles(paired: DataFrame) -> DataFrame:
     return members.join(combined, contest, "left").join(best, contest, "left").select(
         *contest, "members", F.coalesce("points", F.lit(0)).alias("points"), "mae",
         F.col("best.model").alias("best_model"), F.col("best.mae").alias("best_mae"))
+
+
+def unusual_errors(paired: DataFrame, k: float = 1.5) -> DataFrame:
+    """Forecast points whose error lies outside the interquartile fences of their category and model.
+
+    The quartiles are taken from one row per distinct error, so a hot category costs little.
+    """
+    group = ["category", "model"]
+    points = paired.where(F.col("f").isNotNull() & (F.abs("f") != float("inf"))).withColumn("error", F.col("a") - F.col("f"))
+    frequency = points.groupBy(*group, "error").agg(F.count("*").alias("n"))
+    quartiles = frequency.groupBy(*group).agg(F.percentile("error", [0.25, 0.75], F.col("n")).alias("q"))
+    reach = k * (F.col("q")[1] - F.col("q")[0])
+    fences = quartiles.select(*group, (F.col("q")[0] - reach).alias("lower"), (F.col("q")[1] + reach).alias("upper"))
+    unusual = points.join(fences, group).where((F.col("error") < F.col("lower")) | (F.col("error") > F.col("upper")))
+    return unusual.select("result_id", "step", "run_id", "model", "category", monday_on_or_after("week").alias("week"), "yhat",
+                          F.col("a").cast("bigint").alias("actual"), "error", "lower", "upper",
+                          F.when(F.col("error") > F.col("upper"), "above").otherwise("below").alias("direction"))
+
+
+def late_lines(results: DataFrame, points: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per stored result: the lines of its train and predicted weeks, and those that arrived after it was fitted.
+
+    Results ask every week of theirs how many lines had arrived when they finished.  Questions and lines meet per
+    category and week in order of time, where a running count answers them all in one pass.
+    """
+    weeks = points.groupBy("result_id").agg(*[f(monday_on_or_after("week")).alias(n) for f, n in ((F.min, "first"), (F.max, "to_week"))])
+    spans = results.join(weeks, "result_id").withColumn("from_week", F.date_add("first", -7 * F.col("train_weeks")))
+    asked = spans.select("result_id", "category", F.explode(F.sequence("from_week", "to_week", F.expr("INTERVAL 7 DAYS"))).alias("week"),
+                         F.col("finished_at").alias("at"))
+    arrived = dedupe_lines(lines.where("category_name is not null and created_at is not null")).select(
+        F.col("category_name").alias("category"), week_start("created_at").alias("week"), F.col("loaded_at").alias("at"))
+    together = Window.partitionBy("category", "week")
+    line = F.col("result_id").isNull().cast("int")  # a window's own rows are questions; the others are lines
+    answered = arrived.unionByName(asked, allowMissingColumns=True).select(
+        "result_id", F.sum(line).over(together).alias("lines"), F.sum(line).over(together.orderBy("at")).alias("in_time")).where("result_id is not null")
+    counts = answered.groupBy("result_id").agg(F.sum("lines").alias("lines"), F.sum(F.col("lines") - F.col("in_time")).alias("late_lines"))
+    return spans.join(counts, "result_id").select("result_id", "category", "model", "finished_at", "from_week", "to_week", "lines", "late_lines")

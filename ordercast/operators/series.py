@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.functions.dates import week_start
-from ordercast.operators.clean import dedupe_lines, is_qualifying
+from ordercast.functions.dates import parse_month_year, week_start
+from ordercast.operators.clean import dedupe_lines, drop_incomplete, is_qualifying
 
 
 def _keys(keys) -> list[str]:
@@ -151,3 +151,19 @@ def select_series(series: DataFrame, key: str, time: str, value: str, keys_wante
     """
     rows = series if keys_wanted is None else series.where(F.col(key).isin(*list(keys_wanted)))
     return rows.select(key, F.col(time).alias(ds), F.col(value).alias(y))
+
+
+def model_frames(lines: DataFrame, categories: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
+    """Weekly units of some or all categories as ``(category, ds, y)``, from the month-year text of complete lines.
+
+    Lines without a category, date text or quantity are dropped first, and a missing column fails.  Lines whose text
+    is not a date are dropped too; with ``strict`` the first of them, in whatever category, stops the load.
+    """
+    complete = drop_incomplete(lines, ["category_name", "month_year", "qty_ordered"]).withColumn("date", parse_month_year("month_year"))
+    if strict:
+        unreadable = complete.where("date is null").select("month_year").first()
+        if unreadable:
+            raise ValueError(f"month_year is not a date: {unreadable[0]!r}")
+    weekly = weekly_quantity(complete, ["category_name"], ts="date")
+    chosen = select_series(weekly, "category_name", "week", "units", categories)
+    return chosen.withColumnRenamed("category_name", "category")
