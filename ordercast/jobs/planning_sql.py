@@ -51,3 +51,33 @@ f AS (SELECT own.sku, own.category_name, w.week, n / NULLIF(SUM(n) OVER (PARTITI
       FROM own JOIN line USING (category_name) CROSS JOIN weeks w WHERE w.test)
 SELECT f.sku, f.category_name, f.week, share, category_yhat, share * category_yhat AS yhat, COALESCE(p.lines, 0) AS actual
 FROM f LEFT JOIN p ON p.sku = f.sku AND p.week = f.week"""
+
+DISCOUNT_EFFECT_ON_DEMAND_SQL = """WITH l AS (SELECT c.category_name, date_trunc('week', created_at)::DATE AS week, price * qty_ordered AS gross, discount_amount AS off
+           FROM (SELECT DISTINCT * FROM order_lines WHERE status IN ('complete', 'received') AND qty_ordered < 100 AND created_at IS NOT NULL) o
+           JOIN product_catalog c USING (sku)),
+weeks AS (SELECT week, row_number() OVER (ORDER BY week DESC) <= 6 AS test FROM (SELECT DISTINCT week FROM l)),
+d AS (SELECT k.category_name, w.week - DATE '2000-01-01' AS x, w.test, ln(1 + COUNT(l.week)) AS y,
+             CASE WHEN SUM(gross) > 0 THEN SUM(off) / SUM(gross) ELSE 0 END AS z
+      FROM (SELECT DISTINCT category_name FROM l) k CROSS JOIN weeks w LEFT JOIN l ON l.category_name = k.category_name AND l.week = w.week GROUP BY ALL),
+q AS (SELECT category_name, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.75) AS q3 FROM d GROUP BY ALL),
+r AS (SELECT category_name, x, z, test, LEAST(GREATEST(y, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) AS y FROM d JOIN q USING (category_name)),
+t AS (SELECT * FROM r WHERE NOT test),
+line AS (SELECT category_name, AVG(x) AS mx, AVG(y) AS my, AVG(z) AS mz, COUNT(*) AS n, COALESCE(covar_pop(y, x) / NULLIF(var_pop(x), 0), 0) AS b,
+                COALESCE(covar_pop(z, x) / NULLIF(var_pop(x), 0), 0) AS bz FROM t GROUP BY ALL),
+-- What time does not explain of depth and demand gives the effect of depth alone.
+rest AS (SELECT category_name, SUM(uz * uy) / NULLIF(SUM(uz * uz), 0) AS effect, SUM(uz * uz) > 1e-9 AND any_value(n) >= 3 AS fine FROM (
+         SELECT t.category_name, n, z - mz - bz * (x - mx) AS uz, y - my - b * (x - mx) AS uy FROM t JOIN line USING (category_name)) GROUP BY ALL)
+SELECT r.category_name, any_value(CASE WHEN fine THEN round(effect, 6) END) AS effect,
+       round(AVG(abs(exp(my + b * (x - mx)) - exp(y))), 6) AS trend_mae,
+       round(AVG(CASE WHEN fine THEN abs(exp(my + b * (x - mx) + effect * (z - mz - bz * (x - mx))) - exp(y)) END), 6) AS discount_mae
+FROM r JOIN line USING (category_name) JOIN rest USING (category_name) WHERE test GROUP BY ALL"""
+
+PLAN_PRODUCT_STOCK_SQL = f"""WITH f AS ({FORECAST_NEXT_WEEKS_SQL}),
+c AS (SELECT category, GREATEST(SUM(yhat), 0) AS expected, GREATEST(SUM(COALESCE(high, yhat)), 0) AS cover FROM f GROUP BY ALL),
+l AS (SELECT category_name, sku, qty_ordered, date_trunc('week', created_at)::DATE AS week FROM (SELECT DISTINCT * FROM order_lines)
+      WHERE status IN ('complete', 'received') AND qty_ordered < 100 AND created_at IS NOT NULL AND category_name IS NOT NULL),
+r AS (SELECT * FROM l WHERE week > (SELECT MAX(week) FROM l) - 364),
+n AS (SELECT category_name, COUNT(*) AS n FROM r GROUP BY ALL),
+s AS (SELECT category_name, sku, SUM(qty_ordered) AS units FROM r GROUP BY ALL)
+SELECT sku, SUM(units / n * expected) AS expected_units, SUM(units / n * cover) AS cover_units
+FROM s JOIN n USING (category_name) JOIN c ON c.category = s.category_name JOIN product_catalog p USING (sku) WHERE p.is_active GROUP BY sku"""

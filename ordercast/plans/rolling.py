@@ -23,14 +23,13 @@ YEAR = 52  # weeks
 METHODS = ("trend", "last_value", "last_year")
 
 
-def rolling_forecasts(weekly: DataFrame, key: str = "category", value: str = "lines", horizon: int = HORIZON,
-                      min_train: int = YEAR) -> DataFrame:
-    """Forecasts of every series by each of ``METHODS``, for the future (fold 0) and all past folds.
+def rolling_folds(weekly: DataFrame, key: str = "category", value: str = "lines", horizon: int = HORIZON,
+                  min_train: int = YEAR) -> DataFrame:
+    """Every week of every series once for the future (fold 0) and for each past fold that trains or tests on it.
 
-    ``weekly`` holds one row per series and week with sales and is read several times.  Train weeks are
-    logged and clamped to the interquartile fences of the fold's own train weeks.  A past fold
-    needs ``min_train`` train weeks.  Returns ``key``, ``fold``, ``method``, ``step``, ``week``, ``yhat`` in
-    units, ``actual`` (null in the future) and ``train_weeks``.
+    ``weekly`` holds one row per series and week with sales and is read several times.  A past fold needs
+    ``min_train`` train weeks.  Returns ``key``, ``fold``, ``week``, ``split``, ``actual`` (null in the future) and, for
+    train weeks, ``y``: logged and clamped to the interquartile fences of the fold's own train weeks.
     """
     last, first = weekly.agg(F.max("week")).scalar(), weekly.agg(F.min("week")).scalar()
     dense = densify(weekly, [key], value, spine="calendar").select(key, "week", F.col(value).alias("actual"))
@@ -42,10 +41,19 @@ def rolling_forecasts(weekly: DataFrame, key: str = "category", value: str = "li
     rows = dense.unionByName(ahead).withColumn("block", block).withColumn("n_folds", F.greatest(n_folds, F.lit(0)))
     rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.least("block", "n_folds"))))
     rows = rows.withColumn("split", F.when(F.col("fold") == F.col("block"), "test").otherwise("train"))
+    train = F.when(F.col("split") == "train", log_transform("actual"))  # test weeks stay out of the fences
+    return clip_outliers(rows.withColumn("y", train), [key, "fold"], "y", "y").select(key, "fold", "week", "split", "actual", "y")
+
 
+def rolling_forecasts(weekly: DataFrame, key: str = "category", value: str = "lines", horizon: int = HORIZON,
+                      min_train: int = YEAR) -> DataFrame:
+    """Forecasts of every series by each of ``METHODS``, for the future (fold 0) and all past folds.
+
+    Folds are those of ``rolling_folds``.  Returns ``key``, ``fold``, ``method``, ``step``, ``week``, ``yhat`` in
+    units, ``actual`` (null in the future) and ``train_weeks``.
+    """
     keys = [key, "fold"]
-    train = F.when(F.col("split") == "train", log_transform("actual"))  # test weeks stay out of the fences
-    rows = clip_outliers(rows.withColumn("y", train), keys, "y", "y")
+    rows = rolling_folds(weekly, key, value, horizon, min_train)
     by_week = Window.partitionBy(*keys).orderBy("week")
     rows = last_value(linear_trend(rows, keys, "y", out="trend"), keys, "y", out="last_value")
     rows = rows.withColumn("last_year", F.lag("y", YEAR).over(by_week))
