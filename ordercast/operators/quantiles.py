@@ -5,32 +5,67 @@ Exact quantiles interpolate linearly between order statistics, as pandas and Num
 is asked for.
 
 Per-series quantiles are window aggregates over one series (bounded by the number of weeks
-in the span).  A global exact quantile is computed from a frequency table
-``(value, count)``: the table is built by a partial aggregation, so the final quantile task
-holds one entry per distinct value, never one per row.  For inputs with very many distinct
-values the approximate variants bound memory by their accuracy instead.
+in the span).  A global exact quantile is selected from a frequency table ``(value, count)``:
+counts per range of values tell which range holds the wanted rank, and only that range is
+looked at again, until it is small.  So no task holds more than ``MOST_VALUES`` values.  The
+approximate variants read the input once instead of a few times.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ordercast.session import checkpointed
+
 # Relative rank error 1/10000 for approximate quantiles.
 APPROX_ACCURACY = 10000
+# An exact quantile looks at this many distinct values in one task at most.
+MOST_VALUES = 100_000
+# Ranges of values that one step of the selection tells apart.
+RANGES = 100
 
 
 def _keys(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def exact_quantile(df: DataFrame, value: str, q) -> Column:
-    """Scalar subquery holding the exact interpolated ``q`` quantile (or array) of ``value``."""
-    freq = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    return freq.agg(F.percentile(F.col(value), q, F.col("_n")).alias("q")).scalar()
+def exact_quantile(df: DataFrame, value: str, q, most_values: int = MOST_VALUES) -> Column:
+    """The exact interpolated ``q`` quantile of ``value``, or an array of them; null without values.
+
+    The frequency table is kept under the shared checkpoint folder, since each step reads it.
+    """
+    freq = checkpointed(df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n")))
+    if freq.count() <= most_values:
+        return freq.agg(F.percentile("v", q, F.col("n")).alias("q")).scalar()
+    rows = freq.agg(F.sum("n")).first()[0]
+    found = [_select(freq, share * (rows - 1), most_values) for share in (q if isinstance(q, (list, tuple)) else [q])]
+    return F.array(*map(F.lit, found)) if isinstance(q, (list, tuple)) else F.lit(found[0])
+
+
+def _select(freq: DataFrame, position: float, most_values: int) -> float:
+    """The value at a position in sorted order (from 0), between two rows the weighted mean of both."""
+    low, high = math.floor(position), math.ceil(position)
+    below = 0  # rows under the range that is left
+    while freq.count() > most_values:
+        cuts = sorted(set(freq.agg(F.percentile_approx("v", [i / RANGES for i in range(1, RANGES)], APPROX_ACCURACY)).first()[0]))
+        number = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("v")))
+        counts = dict(freq.groupBy(number.alias("range")).agg(F.sum("n")).collect())  # at most RANGES rows
+        ends, total = [], below
+        for k in sorted(counts):
+            ends.append((k, total, total + counts[k]))
+            total += counts[k]
+        first, below = next((k, start) for k, start, end in ends if end > low)
+        last = next(k for k, _, end in ends if end > high)
+        freq = freq.where(number.between(first, last))
+    so_far = F.sum("n").over(Window.orderBy("v")) + below  # at most most_values rows
+    at_low, at_high = freq.select("v", so_far.alias("end")).agg(
+        F.min(F.when(F.col("end") > low, F.col("v"))), F.min(F.when(F.col("end") > high, F.col("v")))).first()
+    return float(at_low) if low == high else (high - position) * at_low + (position - low) * at_high
 
 
 def with_fences(df: DataFrame, keys: Sequence[str], value: str, k: float = 1.5) -> DataFrame:
