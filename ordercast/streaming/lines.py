@@ -1,130 +1,79 @@
 """Structured Streaming jobs over order lines as they arrive from the export.
 
-A re-exported copy of a line is identical to the original, ``loaded_at`` included.  So each
-micro-batch is compared with the stored ids of its own arrival dates only (``SeenLines``), and a
-line or a whole file may come any time later without being lost or counted twice.  No state
-is held in memory between batches.
-
-Everything a batch writes is tied to its batch id.  A batch that runs again after a crash
-finds what it has already committed and adds only the rest, so readers see each line once.
+Repeated lines and weekly totals are Spark's own streaming state: ``dropDuplicates`` remembers the ids of
+all lines seen, an aggregation keeps the totals, and the stream's checkpoint saves both with the progress of the
+source.  So a line or a whole file may come any time later without being lost or counted twice, and a
+restart goes on where the last run stopped.  The state lies in RocksDB on the executors' disks, not
+in memory, because the ids grow with the lines.
+
+Tables of lines use Spark's file sink, whose log hides the files of a batch that ran twice.  Weekly totals are written
+whole after each micro-batch: one row per category and week, however many lines there are.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordercast.functions.dates import week_start
 from ordercast.operators.clean import SOLD_STATUSES, BULK_QUANTITY, first_reason
-from ordercast.session import checkpointed
-from ordercast.sources.sinks import existing_folders, list_committed, write_batch_once, write_table
+from ordercast.sources.sinks import list_committed, write_table
 
 # Lines may reach the export this long after their week ends and still count.
 LATENESS_DAYS = 14
+# Columns of the two tables of totals.
+WEEKLY_COUNTS = "category string, week date, line_count long, units long"
+BOUNDED_UNITS = "category_name string, week date, lines long, units long, dropped_late long"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class AdditiveTable:
-    """A keyed table of sums kept as append-only deltas plus periodic snapshots.
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+    """Start a stream with its state in RocksDB; a stream takes the session's settings when it starts."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        writer = writer.option("checkpointLocation", checkpoint)
+        return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def _new_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Lines with a category and a date, each once."""
+    return lines.where("created_at is not null and category_name is not null").select("line_id", *columns).dropDuplicates(["line_id"])
+
+
+def _totals_stream(totals: DataFrame, table_root: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+    # A batch that runs again writes the same totals again: skipping the write would leave its state uncommitted.
+    writer = totals.writeStream.outputMode("complete").foreachBatch(
+        lambda batch, number: write_table(batch, f"{table_root}/b{number:012d}-{uuid.uuid4().hex[:8]}"))
+    return _start(totals.sparkSession, writer, checkpoint, trigger_once)
+
+
+def _append_stream(lines: DataFrame, path: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+    return _start(lines.sparkSession, lines.writeStream.format("parquet").option("path", path), checkpoint, trigger_once)
 
-    Each micro-batch writes only its own totals, as a committed folder named by batch id, so
-    the cost of a batch follows the batch and not the size of the table.  Every
-    ``compact_every`` batches the sums so far are written once as a snapshot; readers add the
-    latest snapshot and the few deltas after it.  A replayed batch finds its delta committed
-    and writes nothing, so a restart never double counts.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys, compact_every: int = 16):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
-        self.keys = list(keys)
-        self.values = [f.name for f in schema.fields if f.name not in self.keys]
-        self.compact_every = compact_every
-
-    @staticmethod
-    def _batch(name: str) -> int:
-        return int(name.split("-")[0][1:])
-
-    def _committed(self, kind: str) -> list[str]:
-        return list_committed(self.spark, f"{self.root}/{kind}")
-
-    def has_batch(self, batch_id: int) -> bool:
-        return bool(list_committed(self.spark, f"{self.root}/deltas", f"b{batch_id:012d}-*"))
-
-    def current(self) -> DataFrame:
-        snapshots = self._committed("snapshots")
-        since = self._batch(snapshots[-1]) if snapshots else -1
-        # One folder per batch: two attempts of a batch may both have been committed.
-        deltas = {self._batch(n): n for n in self._committed("deltas") if self._batch(n) > since}
-        paths = [f"{self.root}/snapshots/{n}" for n in snapshots[-1:]] + [f"{self.root}/deltas/{n}" for n in deltas.values()]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        parts = self.spark.read.schema(self.schema).parquet(*paths)
-        sums = parts.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
-        return sums.select(*self.schema.fieldNames())
-
-    def commit(self, delta: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        write_table(delta.select(*self.schema.fieldNames()), f"{self.root}/deltas/{tag}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            write_table(self.current(), f"{self.root}/snapshots/{tag}")
-
-
-class SeenLines:
-    """Ids of the lines handled so far, stored by arrival date."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The lines of a micro-batch that no earlier batch had, one row each; their ids are stored.
-
-        Only the dates that occur in the batch are read.  Ids carry their batch, so when a
-        batch runs again it does not take its own lines for copies.
-        """
-        lines = checkpointed(batch.dropDuplicates(["line_id"]).withColumn(
-            "day", F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date"))))
-        days = [str(row.day) for row in lines.select("day").distinct().collect()]  # a batch spans few dates
-        known = [f"{self.root}/{name}" for day in days for name in existing_folders(self.spark, self.root, f"day={day}")]
-        if known:
-            ids = self.spark.read.schema("line_id bigint, batch bigint").parquet(*known).where(F.col("batch") < batch_id)
-            lines = checkpointed(lines.join(ids, "line_id", "left_anti"))
-        lines.select("line_id", F.lit(batch_id).cast("bigint").alias("batch"), "day").write.mode("append").partitionBy("day").parquet(self.root)
-        return lines.drop("day")
-
-
-WEEKLY_SCHEMA = StructType([
-    StructField("category", StringType()), StructField("week", DateType()),
-    StructField("line_count", LongType()), StructField("units", LongType()),
-])
-
-
-def weekly_counts_stream(lines: DataFrame, table_root: str, checkpoint: str,
-                         trigger_once: bool = True) -> StreamingQuery:
-    """Keep line counts and units per (category, week) up to date; late lines update their
-    week whenever they arrive.  Each micro-batch's totals are merged into the weekly table."""
-    spark = lines.sparkSession
-    table = AdditiveTable(spark, table_root, WEEKLY_SCHEMA, ["category", "week"])
-    seen = SeenLines(spark, f"{table_root}/seen")
-    rows = lines.where(F.col("created_at").isNotNull() & F.col("category_name").isNotNull()).select(
-        "line_id", "created_at", "loaded_at", "category_name", "qty_ordered")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        delta = seen.fresh(batch, batch_id).groupBy(F.col("category_name").alias("category"), week_start("created_at").alias("week")).agg(
-            F.count(F.lit(1)).alias("line_count"), F.coalesce(F.sum("qty_ordered"), F.lit(0)).cast("bigint").alias("units"))
-        table.commit(delta, batch_id)
-
-    writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
-
-
-def weekly_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return AdditiveTable(spark, table_root, WEEKLY_SCHEMA, ["category", "week"]).current()
+def latest_totals(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
+    """The totals that a stream wrote last; none before its first lines."""
+    written = list_committed(spark, table_root)
+    return spark.read.schema(schema).parquet(f"{table_root}/{written[-1]}") if written else spark.createDataFrame([], schema)
+
+
+def weekly_counts_stream(lines: DataFrame, table_root: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Keep line counts and units per (category, week) up to date; late lines update their week whenever they arrive."""
+    totals = _new_lines(lines, "created_at", "category_name", "qty_ordered").groupBy(
+        F.col("category_name").alias("category"), week_start("created_at").alias("week")).agg(
+        F.count(F.lit(1)).alias("line_count"), _units(F.lit(True)))
+    return _totals_stream(totals, table_root, checkpoint, trigger_once)
+
+
+def _units(counted: Column) -> Column:
+    return F.coalesce(F.sum(F.when(counted, F.col("qty_ordered"))), F.lit(0)).cast("bigint").alias("units")
 
 
 def line_checks() -> list:
@@ -137,64 +86,37 @@ def line_checks() -> list:
     ]
 
 
-def clean_lines_stream(lines: DataFrame, clean_path: str, quarantine_path: str, checkpoint_root: str,
-                       trigger_once: bool = True) -> StreamingQuery:
-    """Validate each line once: accepted lines go to the clean table, rejected ones with the
-    first failing reason to the quarantine table.  Both tables hold a folder per micro-batch."""
-    seen = SeenLines(lines.sparkSession, f"{checkpoint_root}/seen")
+def clean_lines_stream(lines: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str, trigger_once: bool = True) -> list[StreamingQuery]:
+    """Validate each line once: accepted lines go to the clean table, rejected ones with the first failing reason to
+    the quarantine table.
 
-    def validate(batch: DataFrame, batch_id: int) -> None:
-        checked = seen.fresh(batch, batch_id).select(
-            "line_id", week_start("created_at").alias("week"), "category_name", "qty_ordered",
-            first_reason(line_checks()).alias("reason")).withColumn("accepted", F.col("reason").isNull())
-        write_batch_once(checked.where("accepted"), clean_path, batch_id)
-        write_batch_once(checked.where("not accepted"), quarantine_path, batch_id)
-
-    rows = lines.select("line_id", "created_at", "loaded_at", "category_name", "qty_ordered", "status")
-    writer = rows.writeStream.foreachBatch(validate).option("checkpointLocation", f"{checkpoint_root}/stream")
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
+    Two streams, one for each table.  Copies of a line get the same verdict, so each stream remembers only its own lines.
+    """
+    checked = lines.select("line_id", week_start("created_at").alias("week"), "category_name", "qty_ordered",
+                           first_reason(line_checks()).alias("reason")).withColumn("accepted", F.col("reason").isNull())
+    return [_append_stream(checked.where(verdict).dropDuplicates(["line_id"]), path, f"{checkpoint}/{name}", trigger_once)
+            for verdict, path, name in (("accepted", clean_path, "clean"), ("not accepted", quarantine_path, "quarantine"))]
 
 
-BOUNDED_SCHEMA = StructType([
-    StructField("category_name", StringType()), StructField("week", DateType()),
-    StructField("lines", LongType()), StructField("units", LongType()), StructField("dropped_late", LongType()),
-])
+def _late(lateness_days: int) -> Column:
+    return F.col("loaded_at") >= F.date_add(week_start("created_at"), 7 + lateness_days).cast("timestamp_ntz")
 
 
-def bounded_lateness_stream(lines: DataFrame, table_root: str, late_root: str, checkpoint: str,
-                            lateness_days: int = LATENESS_DAYS,
+def bounded_lateness_stream(lines: DataFrame, table_root: str, checkpoint: str, lateness_days: int = LATENESS_DAYS,
                             trigger_once: bool = True) -> StreamingQuery:
-    """Weekly units that accept a line only until ``lateness_days`` after its week ends.
+    """Weekly units that accept a line only until ``lateness_days`` after its week ends, and the number of later ones.
 
-    Later lines are counted per week and written to a side table.  Once the stream's
-    ``loaded_at`` passes a week's deadline that week can no longer change, so its row is
-    final and nothing about it needs to be kept in memory.
+    Once the export passes a week's deadline, that week's units are final.  Weeks with nothing but late lines have
+    a row with 0 lines.
     """
-    spark = lines.sparkSession
-    table = AdditiveTable(spark, table_root, BOUNDED_SCHEMA, ["category_name", "week"])
-    seen = SeenLines(spark, f"{table_root}/seen")
-    rows = lines.where(F.col("created_at").isNotNull() & F.col("category_name").isNotNull()).select(
-        "line_id", "created_at", "loaded_at", "category_name", "qty_ordered")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        marked = seen.fresh(batch, batch_id).withColumn("week", week_start("created_at")).withColumn(
-            "late", F.col("loaded_at") >= F.date_add("week", 7 + lateness_days).cast("timestamp_ntz"))
-        write_batch_once(marked.where("late").drop("late"), late_root, batch_id)
-        delta = marked.groupBy("category_name", "week").agg(
-            F.count(F.when(~F.col("late"), 1)).alias("lines"),
-            F.coalesce(F.sum(F.when(~F.col("late"), F.col("qty_ordered"))), F.lit(0)).cast("bigint").alias("units"),
-            F.count(F.when(F.col("late"), 1)).alias("dropped_late"),
-        )
-        table.commit(delta, batch_id)
-
-    writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
-
-
-def bounded_weekly_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """Weeks with at least one counted line."""
-    return AdditiveTable(spark, table_root, BOUNDED_SCHEMA, ["category_name", "week"]).current().where(F.col("lines") > 0)
+    new = _new_lines(lines, "created_at", "loaded_at", "category_name", "qty_ordered").withColumn("late", _late(lateness_days))
+    totals = new.groupBy("category_name", week_start("created_at").alias("week")).agg(
+        F.count(F.when(~F.col("late"), 1)).alias("lines"), _units(~F.col("late")), F.count(F.when(F.col("late"), 1)).alias("dropped_late"))
+    return _totals_stream(totals, table_root, checkpoint, trigger_once)
+
+
+def late_lines_stream(lines: DataFrame, late_path: str, checkpoint: str, lateness_days: int = LATENESS_DAYS,
+                      trigger_once: bool = True) -> StreamingQuery:
+    """The side table of ``bounded_lateness_stream``: every line that came too late for its week, once."""
+    late = _new_lines(lines.where(_late(lateness_days)), "created_at", "loaded_at", "category_name", "qty_ordered")
+    return _append_stream(late, late_path, checkpoint, trigger_once)

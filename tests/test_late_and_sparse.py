@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from ordercast.plans.model_backtests import test_steps as held_out_steps
 from ordercast.plans.scrub import write_clean_lines
 from ordercast.sources.sinks import write_single_csv
 from ordercast.sources.workbooks import _timestamp, decode_uploads
-from ordercast.streaming.lines import SeenLines, bounded_lateness_stream, bounded_weekly_table
+from ordercast.streaming.lines import (BOUNDED_UNITS, WEEKLY_COUNTS, bounded_lateness_stream, clean_lines_stream, late_lines_stream,
+                                       latest_totals, weekly_counts_stream)
 from tests.test_workbooks import build_workbook
 
 LINE = "line_id long, created_at timestamp_ntz, loaded_at timestamp_ntz, category_name string, qty_ordered long"
@@ -32,16 +34,35 @@ def test_files_that_arrive_weeks_late_are_counted_once(spark):
     for rows in batches:
         spark.createDataFrame(rows, LINE).coalesce(1).write.mode("append").parquet(f"{root}/in")
         source = spark.readStream.schema(LINE).parquet(f"{root}/in")
-        bounded_lateness_stream(source, f"{root}/weekly", f"{root}/late", f"{root}/checkpoint").awaitTermination()
-    got = {str(r.week): (r.lines, r.dropped_late) for r in bounded_weekly_table(spark, f"{root}/weekly").collect()}
+        bounded_lateness_stream(source, f"{root}/weekly", f"{root}/checkpoint").awaitTermination()
+        late_lines_stream(source, f"{root}/late", f"{root}/late-checkpoint").awaitTermination()
+    got = {str(r.week): (r.lines, r.dropped_late) for r in latest_totals(spark, f"{root}/weekly", BOUNDED_UNITS).collect()}
     assert got == {"2023-01-02": (3, 1), "2023-02-06": (1, 0)}
-    assert [r.line_id for r in spark.read.parquet(f"{root}/late/*").collect()] == [5]
-
-
-def test_batch_that_runs_again_keeps_its_own_lines(spark):
-    seen = SeenLines(spark, tempfile.mkdtemp(prefix="seen-") + "/ids")
-    batch = spark.createDataFrame([line(1, 0, 1), line(2, 0, 1)], LINE)
-    assert [seen.fresh(batch, n).count() for n in (0, 0, 1)] == [2, 2, 0]
+    assert [r.line_id for r in spark.read.parquet(f"{root}/late").collect()] == [5]
+
+
+def test_batch_that_runs_again_after_a_crash_counts_once(spark):
+    """The last batch's commit is taken from the checkpoint, as if the job had died right before it."""
+    root = tempfile.mkdtemp(prefix="again-")
+    Path(f"{root}/in").mkdir()
+    source = spark.readStream.schema(LINE + ", status string").parquet(f"{root}/in")
+
+    def run() -> None:
+        for query in (weekly_counts_stream(source, f"{root}/weekly", f"{root}/state/weekly"), *clean_lines_stream(
+                source, f"{root}/clean", f"{root}/rejected", f"{root}/state")):
+            query.awaitTermination()
+
+    assert latest_totals(spark, f"{root}/weekly", WEEKLY_COUNTS).collect() == []
+    for rows in ([line(1, 0, 1), line(2, 0, 1)], [line(1, 0, 1), line(3, 0, 9)]):
+        spark.createDataFrame(rows, LINE).withColumn("status", F.lit("complete")).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        run()
+    for commits in Path(f"{root}/state").glob("*/commits"):
+        last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+    run()
+    assert [(r.line_count, r.units) for r in latest_totals(spark, f"{root}/weekly", WEEKLY_COUNTS).collect()] == [(3, 3)]
+    assert sorted(r.line_id for r in spark.read.parquet(f"{root}/clean").collect()) == [1, 2, 3]
 
 
 def test_damaged_workbooks_do_not_stop_the_others(spark):
