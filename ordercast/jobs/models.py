@@ -80,12 +80,19 @@ def lstm_panel_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_backtests.panel_forecast(_brand_panels(spark, base_dir), networks.PANEL_LSTM)
 
 
+def _brand_backtest(spark: SparkSession, base_dir: str, spec: networks.NetSpec, overall: str) -> DataFrame:
+    errors = model_backtests.panel_backtest(_brand_panels(spark, base_dir), spec, overall)
+    return errors.withColumnsRenamed({"panel": "brand", "category": "category_name"})
+
+
 def backtest_panel_cnn(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model_backtests.panel_backtest(_brand_panels(spark, base_dir), networks.PANEL_CNN, "macro")
+    """Errors of each brand's convolutional network per category, and their mean per brand."""
+    return _brand_backtest(spark, base_dir, networks.PANEL_CNN, "macro")
 
 
 def backtest_panel_lstm(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model_backtests.panel_backtest(_brand_panels(spark, base_dir), networks.PANEL_LSTM, "pooled")
+    """Errors of each brand's recurrent network per category, and over all points of the brand."""
+    return _brand_backtest(spark, base_dir, networks.PANEL_LSTM, "pooled")
 
 
 def compare_models(spark: SparkSession, base_dir: str, categories: int | None = None) -> DataFrame:

@@ -75,18 +75,15 @@ def network_forecast(series: DataFrame, spec: networks.NetSpec, key: str = "cate
     )
 
 
-def with_fit_status(forecasts: DataFrame, series: DataFrame, spec: networks.NetSpec, key: str = "category") -> DataFrame:
-    """Forecast rows marked ``ok``, plus one row per series the network could not forecast:
-    ``too_short`` when its training rows give no lag window, otherwise ``diverged``."""
-    train_rows = series.where(F.col("split") == "train").groupBy(key).agg(F.count(F.lit(1)).alias("_train"))
-    missing = (
-        series.select(key).distinct()
-        .join(forecasts.select(key).distinct(), key, "left_anti")
-        .join(train_rows, key, "left")
-    )
-    status = F.when(F.coalesce(F.col("_train"), F.lit(0)) <= spec.length, F.lit("too_short")).otherwise(F.lit("diverged"))
-    empty = [F.lit(None).cast(forecasts.schema[c].dataType).alias(c) for c in forecasts.columns if c not in (key, "model")]
-    filler = missing.select(key, F.lit(spec.name).alias("model"), *empty, status.alias("status"))
+def with_fit_status(forecasts: DataFrame, series: DataFrame, spec: networks.NetSpec, *keys: str) -> DataFrame:
+    """Forecast rows marked ``ok``, plus one row per series (``keys``, by default ``category``) the network could not
+    forecast: ``too_short`` when its training rows give no lag window, otherwise ``diverged``."""
+    keys = keys or ("category",)
+    train_rows = series.groupBy(*keys).agg(F.count(F.when(F.col("split") == "train", 1)).alias("_train"))
+    missing = train_rows.join(forecasts.select(*keys).distinct(), list(keys), "left_anti")
+    status = F.when(F.col("_train") <= spec.length, F.lit("too_short")).otherwise(F.lit("diverged"))
+    empty = [F.lit(None).cast(forecasts.schema[c].dataType).alias(c) for c in forecasts.columns if c not in (*keys, "model")]
+    filler = missing.select(*keys, F.lit(spec.name).alias("model"), *empty, status.alias("status"))
     return forecasts.withColumn("status", F.lit("ok")).unionByName(filler)
 
 
@@ -153,7 +150,10 @@ def panel_series(weekly: DataFrame, panel: str, key: str, value: str = "lines")
 def panel_forecast(series: DataFrame, spec: networks.NetSpec, key: str = "category", panel: str = "panel",
                    horizon: int = HORIZON) -> DataFrame:
     """One network per panel over all its series jointly; per (panel, series, step) forecasts
-    and actuals in units."""
+    and actuals in units.
+
+    ``status`` is the panel's.  A panel without a usable forecast has one row per series: ``too_short`` for a
+    lag window, or ``diverged`` in training or when rolled forward."""
     scaled = scaled_series(series, [panel, key], SCALERS[spec.kind])
     train = scaled.where(F.col("split") == "train")
     wins = windows.panel_lag_windows(train, [panel], key, "y_scaled", spec.length)
@@ -167,57 +167,59 @@ def panel_forecast(series: DataFrame, spec: networks.NetSpec, key: str = "catego
     )
     params = scaled.groupBy(panel, key).agg(F.first("center").alias("center"), F.first("scale").alias("scale"))
     steps = test_steps(series, panel, key)
-    return (
+    forecasts = (
         per_series.join(params, [panel, key])
         .join(steps, [panel, key, "step"])
         .select(panel, key, "model", "step", "week",
                 inverse_log(scaling.inverse_scale("yhat_scaled", "center", "scale")).alias("yhat"), "actual")
     )
+    lost = F.max(F.isnan("yhat") | (F.abs("yhat") == float("inf"))).over(Window.partitionBy(panel))
+    # Fitted forecasts are few rows and costly: kept, because the panels without one are found by comparison.
+    usable = checkpointed(forecasts.withColumn("_lost", lost).where(~F.col("_lost")).drop("_lost"))
+    return with_fit_status(usable, series, spec, panel, key)
 
 
 def panel_backtest(series: DataFrame, spec: networks.NetSpec, overall: str, key: str = "category",
                    panel: str = "panel") -> DataFrame:
-    """Per-series errors of the panel network plus an overall row per panel.
+    """Per-series errors of the panel network plus one row with a null ``key`` for the whole panel.
 
-    ``overall`` is ``"macro"`` (unweighted mean of the per-series metrics, skipping undefined
-    MAPE) or ``"pooled"`` (all points of all series at once)."""
+    The panel's errors are the plain mean of those of its series, skipping undefined ones (``overall`` is ``"macro"``), or
+    those over all points of all series at once (``"pooled"``).  ``status`` is the panel's; without ``ok`` all errors are null."""
     fc = checkpointed(panel_forecast(series, spec, key, panel))
-    per_series = fc.groupBy(panel, key, "model").agg(F.count(F.lit(1)).alias("points"), *metric_aggs("actual", "yhat"))
+    errors = ["mae", "rmse", "mape", "smape"]
+    per_series = fc.groupBy(panel, key, "status").agg(*metric_aggs("actual", "yhat"))
     if overall == "macro":
-        total = per_series.groupBy(panel, "model").agg(
-            F.sum("points").alias("points"), *[F.avg(c).alias(c) for c in ("mae", "rmse", "mape", "smape")])
+        total = per_series.groupBy(panel, "status").agg(*[F.avg(c).alias(c) for c in errors])
     else:
-        total = fc.groupBy(panel, "model").agg(F.count(F.lit(1)).alias("points"), *metric_aggs("actual", "yhat"))
-    cols = ["points", "mae", "rmse", "mape", "smape"]
-    return (
-        per_series.select(panel, "model", F.lit("category").alias("scope"), key, *cols)
-        .unionByName(total.select(panel, "model", F.lit(overall).alias("scope"), F.lit(None).cast("string").alias(key), *cols))
-    )
+        total = fc.groupBy(panel, "status").agg(*metric_aggs("actual", "yhat"))
+    whole = total.select(panel, F.lit(None).cast("string").alias(key), "status", *errors)
+    return per_series.select(panel, key, "status", *errors).unionByName(whole)
 
 
 def stiff_additive_forecast(series: DataFrame, key: str = "category") -> DataFrame:
     """Near-rigid additive model with forced weekly terms on the smoothed value, predicted
-    at each held-out week; the actual is the smoothed value of that week."""
+    at each held-out week; the actual is the smoothed value of that week.  A series that is too short to fit
+    has one row that says so in ``status``."""
     fc = forecast_additive(series, [key], "y_smooth", changepoint_prior=STIFF_PRIOR, weekly=True, at="test")
     actual = series.where(F.col("split") == "test").select(key, "week", F.col("y_smooth").alias("y"))
-    return fc.where(F.col("status") == "ok").join(actual, [key, "week"]).select(key, "model", "week", "yhat", "y")
+    return fc.join(actual, [key, "week"], "left").select(key, "model", "week", "yhat", "y", "status")
 
 
 def backtest_top_series(series: DataFrame, key: str = "category") -> DataFrame:
     """Per prepared quantity series: errors of the stiff additive forecast on the transformed
-    scale (MAPE keeps zero actuals, as the additive scripts compute it), its peak week and
-    whether the series has the lowest MAPE."""
+    scale (MAPE keeps zero actuals), its peak week and whether the series has the lowest MAPE.
+    A series that could not be fitted has its ``status`` and no errors."""
     aligned = checkpointed(stiff_additive_forecast(series, key))
-    scores = aligned.groupBy(key).agg(
-        F.count(F.lit(1)).alias("points"), mae("y", "yhat").alias("mae"), rmse("y", "yhat").alias("rmse"),
+    scores = aligned.groupBy(key, "status").agg(
+        F.count("yhat").alias("points"), mae("y", "yhat").alias("mae"), rmse("y", "yhat").alias("rmse"),
         mape_unmasked("y", "yhat").alias("mape"))
-    peak = ranking.peak_week(aligned, [key], "yhat", carry=()).select(
+    peak = ranking.peak_week(aligned.where("yhat is not null"), [key], "yhat", carry=()).select(
         key, F.col("week").alias("peak_week"), F.col("yhat").alias("peak_yhat"))
-    best = ranking.lowest_mape_category(scores.withColumn("_all", F.lit(1)).withColumnRenamed(key, "category"), ["_all"])
+    best = ranking.lowest_mape_category(scores.where("points > 0").withColumn("_all", F.lit(1)).withColumnRenamed(key, "category"), ["_all"])
     # ``best`` is a single row.
     return (
-        scores.join(peak, key)
-        .crossJoin(F.broadcast(best.select(F.col("category").alias("_best"))))
+        scores.join(peak, key, "left")
+        .join(F.broadcast(best.select(F.col("category").alias("_best"))), F.lit(True), "left")
         .select(key, "points", "mae", "rmse", "mape", "peak_week", "peak_yhat",
-                (F.col(key) == F.col("_best")).alias("best_series"), F.lit("transformed").alias("scale"))
+                F.coalesce(F.col(key) == F.col("_best"), F.lit(False)).alias("best_series"), F.lit("transformed").alias("scale"), "status")
     )
