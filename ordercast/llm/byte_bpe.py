@@ -16,6 +16,7 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 GAP = re.compile(r"(?<=\S)(?= \S)")
 REMEMBERED = 600_000  # words whose ids a task keeps
+LONGEST = 40  # characters of such a word: text without spaces is one long word that hardly comes again
 
 
 def byte_characters() -> list[str]:
@@ -72,7 +73,9 @@ class WordIds(dict):
         matches = [text] if key.isalpha() else self.split(text)
         ids = [token.id for match in matches
                for token in self.tokenize(match.encode("utf-8", "replace").decode("latin-1").translate(self.shown))]
-        self[key] = found = np.array(ids, "<u4").tobytes()
+        found = np.array(ids, "<u4").tobytes()
+        if len(key) <= LONGEST:
+            self[key] = found
         return found
 
 

@@ -32,16 +32,19 @@ def _slots(text: str | None) -> Iterator[np.ndarray]:
 
 
 def fit_text_model(docs: DataFrame, sample: int = 4000, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "lang") -> tuple[list[str], np.ndarray]:
+                   label_col: str = "lang", most_languages: int = 500) -> tuple[list[str], np.ndarray]:
     """Languages and the log probabilities of byte triples in each, from about ``sample`` rows of each language.
 
     A language with fewer rows gives all of them, so none is missing however rare it is.  The rows
     are those with the smallest hash of id and text, so the same ones on every run.
-    Counts are summed on the executors; the driver gets one row per language.
+    Counts are summed on the executors; the driver gets one row of at most ``SLOTS`` counts per language, and
+    more than ``most_languages`` labels are refused, since such a column holds something else.
     """
     rows = docs.select(F.xxhash64(column(docs, id_col), column(docs, text_col)).alias("h"), column(docs, label_col).alias("label"),
                        column(docs, text_col).alias("text")).where("label is not null and text is not null")
-    sizes = rows.groupBy("label").agg(F.count("*").alias("n"))
+    sizes = stored(rows.groupBy("label").agg(F.count("*").alias("n")), "languages")
+    if sizes.count() > most_languages:
+        raise ValueError(f"{label_col} has more than {most_languages} values; it does not name languages")
     below = (2 * sample / F.col("n") - 1) * 2.0**63
     rows = rows.join(F.broadcast(sizes), "label").where((F.col("n") <= sample) | (F.col("h") < below)).select("label", "text")
 
@@ -56,10 +59,12 @@ def fit_text_model(docs: DataFrame, sample: int = 4000, id_col: str = "doc_id",
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_pydict({"label": [label] * len(at), "slot": at, "n": counts[at]})
 
-    found = rows.mapInArrow(counted, "label string, slot long, n long").groupBy("label", "slot").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(found["label"].unique())
+    summed = rows.mapInArrow(counted, "label string, slot long, n long").groupBy("label", "slot").agg(F.sum("n").alias("n"))
+    found = summed.groupBy("label").agg(F.collect_list("slot").alias("slots"), F.collect_list("n").alias("counts")).orderBy("label").toPandas()
+    languages = found["label"].tolist()
     table = np.full((SLOTS, max(1, len(languages))), 0.1)
-    table[found["slot"], found["label"].map(languages.index)] += found["n"]
+    for k, (slots, counts) in enumerate(zip(found["slots"], found["counts"])):
+        table[slots, k] += counts
     return languages, np.log(table / table.sum(axis=0)).astype(np.float32)
 
 

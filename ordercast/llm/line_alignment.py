@@ -126,16 +126,44 @@ def _leads(digests: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.n
 
 
 def _in_blocks(earlier: np.ndarray, earlier_words: np.ndarray, later: np.ndarray, words: np.ndarray, min_words: int) -> list[int]:
-    """Numbers of the lines of ``later`` in blocks that ``earlier`` has too, with the blank lines after them."""
+    """Numbers of the lines of ``later`` in blocks aligned with ``earlier``, with the blank lines after them.
+
+    One alignment keeps the order of both documents, so blocks in another order or repeated are left over.
+    What is left is aligned again until no shared run of lines with ``min_words`` words remains.  A run that was
+    aligned once counts wherever it stands.
+    """
     at = np.flatnonzero(words)
     bounds = [0, *at[1:].tolist(), len(words)]
     earlier, earlier_words, later, words = earlier[earlier_words > 0], earlier_words[earlier_words > 0], later[at], words[at]
-    blocks = [(j, j + n) for _, j, n in patience_blocks(earlier.tolist(), later.tolist()) if words[j:j + n].sum() >= min_words]
-    # Blocks that are repeated or stand in another order have no place in an alignment; their leads tell them.
+    first_starts, first_ends, first_leads = _leads(earlier, earlier_words, min_words)
     starts, ends, leads = _leads(later, words, min_words)
-    same = np.isin(leads, _leads(earlier, earlier_words, min_words)[2])
-    blocks += zip(starts[same].tolist(), ends[same].tolist())
-    return sorted({k for a, b in blocks for k in range(bounds[a], bounds[b])})
+    left, found = np.isin(leads, first_leads), np.zeros(len(leads), bool)
+    while left.any():
+        there = np.isin(first_leads, leads[left])
+        blocks = patience_blocks(_only(earlier, first_starts[there], first_ends[there], -1), _only(later, starts[left], ends[left], 0))
+        block_end = np.zeros(len(later), np.int64)
+        for _, j, n in blocks:
+            block_end[j:j + n] = j + n
+        aligned = left & np.isin(leads, leads[left & (ends <= block_end[starts])])
+        if 2 * aligned.sum() < left.sum():  # little order in common: the runs that are left are aligned one by one
+            place = dict(zip(first_leads[there].tolist(), zip(first_starts[there].tolist(), first_ends[there].tolist())))
+            rest = np.flatnonzero(left)
+            single, which = np.unique(leads[rest], return_index=True)
+            same = [patience_blocks(earlier[slice(*place[lead])].tolist(), later[starts[k]:ends[k]].tolist()) == [(0, 0, ends[k] - starts[k])]
+                    for lead, k in zip(single.tolist(), rest[which].tolist())]
+            found |= left & np.isin(leads, single[same])
+            break
+        found |= aligned
+        left &= ~aligned
+    return sorted({k for a, b in zip(starts[found].tolist(), ends[found].tolist()) for k in range(bounds[a], bounds[b])})
+
+
+def _only(digests: np.ndarray, starts: np.ndarray, ends: np.ndarray, mark: int) -> list:
+    """The lines inside the given runs; every other line becomes something that equals nothing on the other side."""
+    change = np.zeros(len(digests) + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
+    return [x if inside else (mark, k) for k, (x, inside) in enumerate(zip(digests.tolist(), np.cumsum(change)[:-1].tolist()))]
 
 
 def drop_copied_lines(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text",

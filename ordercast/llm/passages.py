@@ -21,10 +21,9 @@ def units(text: str) -> Iterator[tuple[int, int, str]]:
     start = 0
     for match in UNIT.finditer(text):
         end = match.end()
-        body = text[start:end]
-        if end == start or body[-1] in ".!?" and end < len(text):
+        if end == start or text[end - 1] in ".!?" and end < len(text):
             continue  # marks inside a word, as in 3.5, end nothing
-        yield start, end, " ".join(body.lower().split())
+        yield start, end, " ".join(text[start:end].lower().split())
         start = end
     if start < len(text):
         yield start, len(text), " ".join(text[start:].lower().split())

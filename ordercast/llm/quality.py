@@ -59,13 +59,13 @@ def text_shape(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return base.withColumn("n_repeat_words", covered.cast("long")).drop("at")
 
 
-def quality_rules(docs: DataFrame, max_share: float = 0.01, min_docs: int = 20, min_left: float = 0.5,
+def quality_rules(docs: DataFrame, max_share: float = 0.01, min_docs: int = 20, max_docs: int = 1000, min_left: float = 0.5,
                   id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Judge every document by its shape and by what remains without its host's common lines.
 
     Lines are compared in lower case, with single spaces and any number read as 0.  A line is
-    common when over ``max_share`` of its host's documents, and more than ``min_docs``, have it; all but the first of them
-    (smallest id) lose it.  A document fails the base rules with under 50 words or with over
+    common when over ``max_share`` of its host's documents, and more than ``min_docs``, have it, or when more than
+    ``max_docs`` have it, however large the host is; all but the first of them (smallest id) lose it.  A document fails the base rules with under 50 words or with over
     half its words in repeated three-word windows, and is rejected when less than
     ``min_left`` of its words remain.
 
@@ -79,7 +79,7 @@ def quality_rules(docs: DataFrame, max_share: float = 0.01, min_docs: int = 20,
     lines = lines.groupBy("id", "host", "line").agg(F.sum("words").alias("words"))
     common = (lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("id").alias("first")).where(F.col("n") > min_docs)
               .join(hosts.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-              .where(F.col("n") > max_share * F.col("n_host")).select(F.col("host").alias("of"), F.col("line").alias("common"), "first"))
+              .where(F.col("n") > F.least(max_share * F.col("n_host"), F.lit(max_docs))).select(F.col("host").alias("of"), F.col("line").alias("common"), "first"))
     lost = (lines.join(common, (F.col("line") == F.col("common")) & F.col("host").eqNullSafe(F.col("of"))).where("id != first")
             .groupBy(F.col("id").alias("lost_id")).agg(F.sum("words").alias("lost")))
     judged = shape.join(lost, F.col("id") == F.col("lost_id"), "left").withColumn("lost", F.coalesce("lost", F.lit(0)))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ordercast.llm.tables import column
 
+LONGEST = 40  # characters of a remembered word: text without spaces is one long word that hardly comes again
 REMEMBERED = 400_000  # words whose counts a task keeps
 LETTERS = 0x110000
 
@@ -85,7 +86,9 @@ class PieceCounter:
         if None in counts:
             for k, n in enumerate(counts):
                 if n is None:
-                    counts[k] = known[words[k]] = self.count(words[k])
+                    counts[k] = self.count(words[k])
+                    if len(words[k]) <= LONGEST:
+                        known[words[k]] = counts[k]
             if len(known) > REMEMBERED:
                 known.clear()
         unknown = counts.count(0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -87,6 +88,37 @@ def test_copied_blocks_go_from_the_later_document(spark):
     assert got[2].text == f"{SENTENCES[9]}\n{SENTENCES[10]}"
 
 
+def shared_runs(earlier, later, words: dict, min_words: int) -> set[int]:
+    """Lines of ``later`` in any run of lines with enough words that ``earlier`` has too, by trying every run."""
+    gone = set()
+    for j in range(len(later)):
+        for i in range(len(earlier)):
+            n = 0
+            while i + n < len(earlier) and j + n < len(later) and earlier[i + n] == later[j + n]:
+                n += 1
+            if sum(words[x] for x in later[j:j + n]) >= min_words:
+                gone |= set(range(j, j + n))
+    return gone
+
+
+def test_alignment_finds_repeated_and_reordered_blocks(monkeypatch):
+    lines = [RANDOM.getrandbits(63) for _ in range(40)]
+    words = {x: RANDOM.randint(1, 9) for x in lines}
+    cases = []
+    for k in range(400):
+        pieces = [RANDOM.choices(lines[:40 if k % 2 else 5], k=RANDOM.randint(1, 6)) for _ in range(6)]
+        cases.append([np.array(sum(RANDOM.choices(pieces, k=RANDOM.randint(0, 9)), []), np.int64) for _ in range(2)])
+
+    def removed(earlier, later):
+        return set(line_alignment._in_blocks(earlier, np.array([words[x] for x in earlier], np.int64),
+                                             later, np.array([words[x] for x in later], np.int64), 12))
+
+    expected = [shared_runs(a.tolist(), b.tolist(), words, 12) for a, b in cases]
+    assert [removed(a, b) for a, b in cases] == expected and sum(map(bool, expected)) > 100
+    monkeypatch.setattr(line_alignment, "patience_blocks", lambda a, b: [])
+    assert not any(removed(a, b) for a, b in cases)  # the alignment decides, not the hashes that suggest it
+
+
 def test_copies_are_found_however_many_documents_have_them(spark):
     long_line, halves = " ".join(SENTENCES[:3]), f"{SENTENCES[4]}\n\n{SENTENCES[5]}\n \n{SENTENCES[6]}"
     texts = {0: f"Top.\n{long_line}\nMiddle.\n{long_line}", 1: " ".join(SENTENCES[7:10]), 2: halves}  # the first has its line twice
@@ -99,6 +131,36 @@ def test_copies_are_found_however_many_documents_have_them(spark):
         assert got[i + 1].text == got[i + 2].text == ""
 
 
+def test_long_text_of_dotted_words_takes_linear_time():
+    start = time.perf_counter()
+    assert [x[:2] for x in passages.units("a.b.c" * 1_000_000)] == [(0, 5_000_000)]
+    assert time.perf_counter() - start < 30
+
+
+def test_text_without_spaces_is_not_remembered():
+    bpe = byte_bpe.byte_bpe(model())
+    before = sum(map(len, bpe.words))
+    for k in range(300):
+        bpe.encode(chr(0x4E00 + k) * 1_000)
+    assert sum(map(len, bpe.words)) == before
+    counter = word_pieces.PieceCounter(["a"], ["a", "b"])
+    assert counter.totals("ab " + "b" * 1_000 + " ab") == (3, 5, 1) and set(counter.known) == {"ab"}
+
+
+def test_language_from_text_alone_on_held_out_labels(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    judged = language.identify_language(docs.where(held_out), language.fit_text_model(docs.where(~held_out)))
+    rows = judged.where("accepted").join(docs.select("doc_id", "lang"), "doc_id").collect()
+    assert np.mean([r.language == r.lang for r in rows]) > 0.97
+
+
+def test_column_of_names_is_refused_as_languages(spark):
+    docs = spark.range(600).selectExpr("id as doc_id", "'words' as text", "cast(id as string) as lang")
+    with pytest.raises(ValueError, match="lang"):
+        language.fit_text_model(docs)
+
+
 def test_repeated_passages_keep_the_first_place(spark):
     passage = " ".join(SENTENCES[20:25])
     docs = frame(spark, {1: f"{SENTENCES[0]} {passage} {SENTENCES[1]}", 2: f"{SENTENCES[2]} {passage} {SENTENCES[3]}", 3: SENTENCES[0]})
