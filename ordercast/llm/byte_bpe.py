@@ -15,7 +15,7 @@ from pyspark.sql import Column, functions as F
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 GAP = re.compile(r"(?<=\S)(?= \S)")
-REMEMBERED = 600_000  # words whose ids a task keeps
+REMEMBERED = 200_000  # words whose ids a task keeps
 LONGEST = 40  # characters of such a word: text without spaces is one long word that hardly comes again
 
 

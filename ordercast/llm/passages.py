@@ -50,7 +50,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, id_col: str = "doc_i
                 for number, (start, end, form) in enumerate(units(text)):
                     digest = xxhash.xxh64_intdigest(form.encode("utf-8", "surrogatepass"))
                     rows.append((doc, number, start, end, form.count(" ") + 1 if form else 0, digest - (1 << 63)))
-                if len(rows) > 100_000:
+                if len(rows) > 20_000:
                     yield _batch(rows)
                     rows = []
             if rows:
