@@ -4,7 +4,8 @@ Every string has an anchor, a short substring chosen by content alone, so equal
 equal anchors at the same place.  Documents send only their anchors through the cluster.  Where
 an anchor occurs again with the same surroundings, everything around it is a repeat.  Where the
 surroundings differ, as at the ends of a copied passage, the first text of each kind is
-fetched and a suffix array over these short texts tells which strings they share.
+fetched.  These short texts are much alike, so a run-compressed index of the earlier ones stays small;
+the later ones stream over it, and their long matches are the repeats.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from ordercast.llm.run_index import strings_seen_before
 from ordercast.llm.tables import column, stored
 
 GRAM = 40  # bytes of an anchor
 PART = 20_000  # texts around one anchor that one comparison takes from either side
-TOGETHER = 4 << 20  # bytes of surroundings sorted at a time
+TOGETHER = 4 << 20  # bytes of surroundings compared at a time
 BLOCK = 1 << 20  # bytes of a text worked on at a time
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
@@ -82,41 +84,15 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return grams[at[starts]], starts, n, digests.some(starts, starts + n - 1 + length)
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """The rank of every substring of ``length`` (8 or more) bytes among all of them, by its start; equal ones share a rank.
-
-    Sorts by the first 8 bytes, then doubles the sorted length with the ranks found so far.
-    """
-    n = len(data) - 7
-    key = np.zeros(n, np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | data[k:k + n]
-    ranks, done = np.unique(key, return_inverse=True)[1], 8
-    while done < length:
-        step = min(done, length - done)
-        key = ranks[:-step] * (int(ranks.max()) + 1) + ranks[step:]
-        ranks, done = np.unique(key, return_inverse=True)[1], done + step
-    return ranks
-
-
-def later_strings(texts: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
-    """Runs of strings of ``length`` bytes that start earlier too, in the order of ``texts``.
+def later_strings(texts: list[bytes], group: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
+    """Runs of strings of ``length`` bytes that an earlier text of the same group has too.
 
     Yields the text's number, the start of the first string and the end of the last.
     """
-    sizes = np.array([len(t) for t in texts])
-    first = np.cumsum(sizes) - sizes
-    ranks = suffix_ranks(np.frombuffer(b"".join(texts), np.uint8), length)
-    owner = np.repeat(np.arange(len(texts)), sizes - length + 1)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
-    ranks = ranks[first[owner] + offset]
-    again = np.ones(len(ranks), bool)
-    again[np.unique(ranks, return_index=True)[1]] = False
-    at = np.flatnonzero(again)
-    if len(at):
-        new = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(owner[at], prepend=-1) != 0))
-        last = np.append(new[1:], len(at)) - 1
-        yield from zip(owner[at[new]].tolist(), offset[at[new]].tolist(), (offset[at[last]] + length).tolist())
+    for i, seen in enumerate(strings_seen_before(texts, group, length)):
+        edges = np.flatnonzero(np.diff(seen, prepend=False, append=False))
+        for start, end in edges.reshape(-1, 2).tolist():
+            yield i, start, end + length - 1
 
 
 def repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,8 +152,9 @@ def _partly(source: DataFrame, first: DataFrame, length: int) -> DataFrame:
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_groups(batches, "comparison"):
-            rows = rows.drop_duplicates(["id", "start"]).sort_values(["id", "start"])
-            runs = pd.DataFrame(later_strings(rows["text"].to_list(), length), columns=["row", "start", "end"], dtype="int64")
+            rows = rows.drop_duplicates(["comparison", "id", "start"]).sort_values(["comparison", "id", "start"])
+            found = later_strings(rows["text"].to_list(), rows["comparison"].to_numpy(), length)
+            runs = pd.DataFrame(found, columns=["row", "start", "end"], dtype="int64")
             base = rows["start"].to_numpy()[runs["row"]]
             yield pd.DataFrame({"id": rows["id"].to_numpy()[runs["row"]], "start": runs["start"] + base, "end": runs["end"] + base})
 
