@@ -47,8 +47,9 @@ def pieces(docs: DataFrame, model: str, length: int = 1024, end_id: int = 2, id_
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset in it for each item, in the order given.
 
-    With N(g) open bins that have room for g more, an item goes where it makes the sum of all N(g)
-    squared smallest: into an open bin of some gap, or a new one.  On ties the fullest bin wins.
+    With N(g) open bins that have room for g more, an item goes into the open bin that makes the sum of all
+    N(g) squared smallest; on ties the fullest one.  A new bin is opened only where no open one has room.  Given
+    lengths that fall, this leaves few bins open.
     """
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
     n = np.zeros(capacity + 1, np.int64)
@@ -57,59 +58,18 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     for k, size in enumerate(lengths.tolist()):
         # Taking a bin of gap g lowers the sum by 2 N(g) - 1; one of gap g - size raises it by 2 N(g - size) + 1.
         cost = 2 * (n[:capacity + 1 - size] - n[size:]) + 2
+        cost[0] = 1 - 2 * n[size]  # a full bin is not open
         cost[n[size:] == 0] = np.iinfo(np.int64).max
-        cost[-1] = 2 * n[capacity - size] + 1
-        cost[0] -= 2 * n[0] + 1  # a full bin is not open
-        left = int(cost.argmin())
-        gap = left + size
-        if gap == capacity:
-            chosen, made = made, made + 1
-        else:
+        gap = int(cost.argmin()) + size
+        if n[gap]:
             chosen = open_bins[gap].pop()
             n[gap] -= 1
-        bins[k], offsets[k] = chosen, capacity - gap
-        if left:
-            open_bins[left].append(chosen)
-            n[left] += 1
-    return bins, offsets
-
-
-def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset in it for each item: the fullest bin that has room, else a new one."""
-    open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
-    some = np.zeros(capacity + 1, bool)
-    some[capacity] = True  # a new bin is always there
-    bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    made = 0
-    for k, size in enumerate(lengths.tolist()):
-        gap = size + int(some[size:].argmax())
-        if gap == capacity:
-            chosen, made = made, made + 1
         else:
-            chosen = open_bins[gap].pop()
-            some[gap] = bool(open_bins[gap])
+            gap, chosen, made = capacity, made, made + 1
         bins[k], offsets[k] = chosen, capacity - gap
         if gap > size:
             open_bins[gap - size].append(chosen)
-            some[gap - size] = True
-    return bins, offsets
-
-
-def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset in it for each of ``lengths``, which fall.
-
-    Items that fill a bin take one each; those of a quarter bin or more are placed by the
-    sum-of-squares rule.  That rule keeps bins of many gaps open for what may come.  At the end the items
-    of open bins and the small ones are placed by best fit, so what is small fills the gaps.
-    """
-    full, small = np.searchsorted(-lengths, [-capacity, -capacity / 4], "right")
-    bins, offsets = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
-    at, offset = sum_of_squares(lengths[full:small], capacity)
-    closed = np.bincount(at, lengths[full:small])[at] == capacity if len(at) else np.zeros(0, bool)
-    rest = np.append(np.flatnonzero(~closed) + full, np.arange(small, len(lengths)))
-    bins[full:small], offsets[full:small] = at + full, offset
-    more, offsets[rest] = best_fit(lengths[rest], capacity)
-    bins[rest] = more + full + at.max(initial=-1) + 1
+            n[gap - size] += 1
     return bins, offsets
 
 
@@ -130,7 +90,7 @@ def pack_documents(docs: DataFrame, model: str, capacity: int = 1024, end_id: in
             return
         rows = pd.concat(parts)
         rows = rows.sort_values(["length", "id", "piece", "ids_crc32"], ascending=[False, True, True, True])
-        bins, rows["offset"] = pack(rows["length"].to_numpy(np.int64), capacity)
+        bins, rows["offset"] = sum_of_squares(rows["length"].to_numpy(np.int64), capacity)
         rows["sequence_id"] = bins + (TaskContext.get().partitionId() << 32)
         yield rows
 

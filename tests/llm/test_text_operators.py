@@ -245,10 +245,27 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(spark, odd_docs):
     assert all(r.back == (r.text or "") for r in rows)
 
 
+def test_packing_follows_the_sum_of_squares():
+    """Each item is where a plain trial of every open bin puts it."""
+    lengths = sorted((RANDOM.randint(1, 20) for _ in range(300)), reverse=True)
+    bins, offsets = packing.sum_of_squares(np.array(lengths), 20)
+    used: dict[int, int] = {}
+
+    def squares(changed: dict[int, int]) -> int:
+        gaps = [20 - x for x in changed.values() if x < 20]
+        return sum(gaps.count(g) ** 2 for g in set(gaps))
+
+    for size, chosen, offset in zip(lengths, bins.tolist(), offsets.tolist()):
+        fitting = {b: squares(used | {b: x + size}) for b, x in used.items() if x + size <= 20}
+        assert offset == used.get(chosen, 0)
+        assert fitting[chosen] == min(fitting.values()) if fitting else chosen not in used
+        used[chosen] = offset + size
+
+
 def test_packing_is_gapless_and_close_to_the_least(spark, odd_docs):
     random = np.random.default_rng(2)
     lengths = -np.sort(-random.integers(1, 1025, 4000))
-    bins, offsets = packing.pack(lengths, 1024)
+    bins, offsets = packing.sum_of_squares(lengths, 1024)
     assert len(set(bins)) <= 1.012 * -(-lengths.sum() // 1024)
     rows = packing.pack_documents(odd_docs, model()).toPandas().sort_values(["sequence_id", "offset"])
     ends = rows.groupby("sequence_id")["length"].cumsum()
