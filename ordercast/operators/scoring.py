@@ -118,21 +118,25 @@ def unusual_errors(paired: DataFrame, k: float = 1.5) -> DataFrame:
                           F.when(F.col("error") > F.col("upper"), "above").otherwise("below").alias("direction"))
 
 
-def late_lines(results: DataFrame, points: DataFrame, lines: DataFrame) -> DataFrame:
+def late_lines(results: DataFrame, points: DataFrame, lines: DataFrame, task_rows: int = 500_000) -> DataFrame:
     """Per stored result: the lines of its train and predicted weeks, and those that arrived after it was fitted.
 
     Results ask every week of theirs how many lines had arrived when they finished.  Questions and lines meet per
-    category and week in order of time, where a running count answers them all in one pass.
+    category and week in order of time, where a running count answers them all in one pass.  The number of tasks
+    follows the number of rows, about ``task_rows`` for each, so that larger tables need more tasks and not larger ones.
     """
+    rows = lines.count() + (results.agg(F.sum("train_weeks")).first()[0] or 0)
+    tasks = max(rows // task_rows + 1, lines.sparkSession.sparkContext.defaultParallelism)
     weeks = points.groupBy("result_id").agg(*[f(monday_on_or_after("week")).alias(n) for f, n in ((F.min, "first"), (F.max, "to_week"))])
     spans = results.join(weeks, "result_id").withColumn("from_week", F.date_add("first", -7 * F.col("train_weeks")))
     asked = spans.select("result_id", "category", F.explode(F.sequence("from_week", "to_week", F.expr("INTERVAL 7 DAYS"))).alias("week"),
                          F.col("finished_at").alias("at"))
-    arrived = dedupe_lines(lines.where("category_name is not null and created_at is not null")).select(
+    arrived = dedupe_lines(lines.where("category_name is not null and created_at is not null").repartition(tasks, "line_id")).select(
         F.col("category_name").alias("category"), week_start("created_at").alias("week"), F.col("loaded_at").alias("at"))
-    together = Window.partitionBy("category", "week")
+    by_time = Window.partitionBy("category", "week").orderBy("at")
+    all_rows = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # the same order: sorted once for both
     line = F.col("result_id").isNull().cast("int")  # a window's own rows are questions; the others are lines
-    answered = arrived.unionByName(asked, allowMissingColumns=True).select(
-        "result_id", F.sum(line).over(together).alias("lines"), F.sum(line).over(together.orderBy("at")).alias("in_time")).where("result_id is not null")
+    answered = arrived.unionByName(asked, allowMissingColumns=True).repartition(tasks, "category", "week").select(
+        "result_id", F.sum(line).over(all_rows).alias("lines"), F.sum(line).over(by_time).alias("in_time")).where("result_id is not null")
     counts = answered.groupBy("result_id").agg(F.sum("lines").alias("lines"), F.sum(F.col("lines") - F.col("in_time")).alias("late_lines"))
     return spans.join(counts, "result_id").select("result_id", "category", "model", "finished_at", "from_week", "to_week", "lines", "late_lines")
