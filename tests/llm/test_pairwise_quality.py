@@ -43,3 +43,22 @@ def test_odd_texts_get_a_score(spark):
     assert len({r.score for r in scored if r.text == "plain words here"}) == 1
     assert all((r.score >= 0.7) == r.good for r in scored if r.good is not None)
     assert len({r.score for r in scored if not r.text}) == 1
+
+
+def test_every_labelled_document_is_learned_from(spark):
+    # Texts made up for the test: many good ones of growing length and a few bad ones, which several groups share.
+    texts = [("word " * (i % 40 + 1) + str(i), True) for i in range(6_000)] + [("#!" * (i + 3), False) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, g, "x") for i, (t, g) in enumerate(texts)], SCHEMA)
+    model = pairwise_quality.fit_quality(docs, docs.union(docs), F.col("good"))
+    features = np.array([pairwise_quality.text_features(t) for t, _ in texts])
+    assert np.allclose(model.mean, features.mean(0), atol=1e-6) and np.allclose(model.spread, features.std(0) + 1e-3, atol=1e-6)
+    assert ((model.score(features) >= pairwise_quality.ACCEPTED) == [g for _, g in texts]).all()
+
+
+def test_cut_lies_between_the_neighbouring_scores(spark):
+    random = np.random.default_rng(0)
+    sets = [{True: random.normal(1, 1, 50), False: random.normal(-1, 1, 30)} for _ in range(7)]
+    scores = np.sort(np.concatenate([x[label] for x in sets for label in x]))
+    for below in (1, 210, 559):
+        cut = pairwise_quality._cut(spark.sparkContext.parallelize(sets, 3), {True: 2, False: 2}, 2 * below)
+        assert cut == pytest.approx((scores[below - 1] + scores[below]) / 2, abs=1e-12)
