@@ -245,6 +245,14 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(spark, odd_docs):
     assert all(r.back == (r.text or "") for r in rows)
 
 
+def test_word_before_a_mark_is_merged_only_once():
+    words = byte_bpe.ByteBpe(model()).words
+    merged, tokenize = [], words.tokenize
+    words.tokenize = lambda match: merged.append(match) or tokenize(match)
+    assert words["unheardof,"] == words["unheardof"] + words.marks[","] and words["unheardof."] != words["unheardof,"]
+    assert merged == ["\u0120unheardof"]
+
+
 def test_packing_follows_the_sum_of_squares():
     """Each item is where a plain trial of every open bin puts it."""
     lengths = sorted((RANDOM.randint(1, 20) for _ in range(300)), reverse=True)
