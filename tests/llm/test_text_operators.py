@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordercast.llm import (byte_bpe, components, embeddings, language, line_alignment, packing, passages, quality,
+from ordercast.llm import (byte_bpe, components, embeddings, language, line_alignment, packing, passages, quality, queries,
                            repeated_strings, simhash, word_pieces)
 
 RANDOM = random.Random(5)
@@ -245,6 +245,16 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(spark, odd_docs):
     assert all(r.back == (r.text or "") for r in rows)
 
 
+def test_null_ids_decode_to_null(spark):
+    rows = spark.createDataFrame([(0, [64]), (1, None), (2, []), (3, [65, 66])], "k int, ids array<int>").coalesce(1)
+    assert [r.back for r in rows.orderBy("k").select(byte_bpe.decode(F.col("ids"), model()).alias("back")).collect()] == [b"a", None, b"", b"bc"]
+
+
+def test_texts_are_encoded_once_for_all_columns_made_from_their_ids(spark, sf001, capsys):
+    queries.token_round_trip(spark, sf001).explain()
+    assert capsys.readouterr().out.count("ids(text") == 1
+
+
 def test_word_before_a_mark_is_merged_only_once():
     words = byte_bpe.ByteBpe(model()).words
     merged, tokenize = [], words.tokenize
